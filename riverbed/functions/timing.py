@@ -18,10 +18,16 @@ def _col(c) -> Column:
 
 
 def ts_lit(value) -> Column:
-    """A UTC timestamp literal from a datetime or ISO text."""
-    if isinstance(value, str):
-        return F.to_timestamp(F.lit(value))
-    return F.lit(value).cast("timestamp")
+    """A timestamp literal read in the session zone (UTC) from a datetime, date or text.
+
+    Naive Python datetimes are never handed to Spark directly, since their
+    conversion would depend on the zone of the Python process.
+    """
+    if isinstance(value, dt.datetime):
+        value = value.strftime("%Y-%m-%d %H:%M:%S.%f")
+    elif isinstance(value, dt.date):
+        value = value.strftime("%Y-%m-%d 00:00:00")
+    return F.to_timestamp(F.lit(value))
 
 
 def boundary_diff(unit: str, start, end) -> Column:
@@ -31,7 +37,7 @@ def boundary_diff(unit: str, start, end) -> Column:
     """
     a = F.date_trunc(unit, _col(start))
     b = F.date_trunc(unit, _col(end))
-    return F.timestampdiff(unit.upper(), a, b)
+    return F.timestamp_diff(unit.upper(), a, b)
 
 
 def seconds_between(start, end) -> Column:
@@ -41,7 +47,7 @@ def seconds_between(start, end) -> Column:
 
 def whole_seconds_between(start, end) -> Column:
     """Whole seconds from start to end (truncated towards zero)."""
-    return F.timestampdiff("SECOND", _col(start), _col(end))
+    return F.timestamp_diff("SECOND", _col(start), _col(end))
 
 
 def date_key(c) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from riverbed.functions.timing import EPOCH, OPEN_END
+from riverbed.functions.timing import ts_lit, EPOCH, OPEN_END
 
 
 def _col(c) -> Column:
@@ -159,12 +159,12 @@ def scd2_fold(changes: DataFrame, key: str, ts: str, checksum: str, batch: str,
         "_k", F.posexplode(F.arrays_zip(
             F.col("vs"),
             F.concat(F.slice(F.expr("transform(vs, v -> v.ts)"), 2, F.lit(1_000_000)),
-                     F.array(F.lit(None).cast("timestamp")))).alias("z"))
+                     F.array(ts_lit(None)))).alias("z"))
         .alias("pos", "z"))
     return exploded.select(
         F.col("_k").alias(key),
         F.col("z.vs.ts").alias("valid_from"),
-        F.coalesce(F.col("z.1"), F.lit(OPEN_END).cast("timestamp")).alias("valid_to"),
+        F.coalesce(F.col("z.1"), ts_lit(OPEN_END)).alias("valid_to"),
         F.col("z.1").isNull().alias("is_current"),
         F.col("z.vs.ck").alias(checksum),
         F.col("z.vs.seed").alias("is_seed"),
@@ -182,7 +182,7 @@ def scd2_merge_batch(dim: DataFrame, batch: DataFrame, key: str, ts: str, checks
     before ``ts`` closes at ``ts``; every batch key left without a current row
     opens one keyed by ``make_key`` (an expression over the batch row).
     """
-    open_end = F.lit(OPEN_END).cast("timestamp")
+    open_end = ts_lit(OPEN_END)
     history = dim.filter(~F.col("is_current"))
     current = dim.filter(F.col("is_current"))
     b = batch.alias("b")
@@ -305,4 +305,4 @@ def apply_deletes(dim: DataFrame, deletes: DataFrame, key: str, at: str, hard: b
 
 
 def placeholder_start() -> Column:
-    return F.lit(EPOCH).cast("timestamp")
+    return ts_lit(EPOCH)

@@ -16,7 +16,7 @@ from pyspark.sql.window import Window
 
 from riverbed.functions.keys import md5_text, surrogate_key, unknown_member_key
 from riverbed.functions.text import parse_flag, safe_int
-from riverbed.functions.timing import date_key, date_of_key
+from riverbed.functions.timing import ts_lit, date_key, date_of_key
 from riverbed.operators.merges import latest_per_key
 from riverbed.operators.payloads import get_path
 from riverbed.plans.orders import chosen_documents, order_documents, stage_orders_from
@@ -126,7 +126,7 @@ def dim_customer_from(value: DataFrame) -> DataFrame:
         unknown_member_key().alias("customer_sk"), F.lit("-1").alias("customer_id"),
         F.lit("UNKNOWN").alias("first_name"), F.lit("UNKNOWN").alias("last_name"),
         F.lit("UNKNOWN").alias("email_address"), F.lit(False).alias("is_marketing_opt_in"),
-        F.lit(dt.datetime(1900, 1, 1)).cast("timestamp").alias("customer_since_date"),
+        ts_lit(dt.datetime(1900, 1, 1)).alias("customer_since_date"),
         F.lit(0).cast("bigint").alias("lifetime_order_count"),
         F.lit(0).cast("decimal(20,2)").alias("lifetime_value_usd"),
         F.lit("UNKNOWN").alias("customer_segment"))
