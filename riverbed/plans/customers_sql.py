@@ -50,6 +50,8 @@ hist AS (
 """.replace("{ck}", _CK)
 
 _NO_GHOSTS = "SELECT NULL::BIGINT AS customer_id WHERE false"
+#: The CTEs ending in ``hist``: type 2 history of every customer, without placeholders.
+HISTORY_CTES = _HISTORY.format(ghosts=_NO_GHOSTS)
 
 CUSTOMER_SCD2_MERGE = "WITH RECURSIVE " + _HISTORY.format(ghosts=_NO_GHOSTS) + """
 SELECT surrogate_key, customer_id, first_name, last_name, email, record_checksum, valid_from, valid_to,

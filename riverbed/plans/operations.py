@@ -69,7 +69,7 @@ def team_cost(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF,
     """Cloud-service credits and cost per team over the trailing calendar month."""
     log = read_table(spark, data_dir, "query_log")
     end = ts_lit(as_of)
-    recent = log.filter((F.col("start_time") >= F.add_months(end, -1).cast("timestamp"))
+    recent = log.filter((F.col("start_time") >= F.timestamp_add("MONTH", F.lit(-1), end))
                         & (F.col("start_time") <= end))
     team = F.coalesce(F.get(F.split("warehouse_name", "_"), 1), F.lit(""))
     agg = recent.groupBy(team.alias("team")).agg(F.sum("credits_used_cloud_services").alias("c"))
