@@ -258,31 +258,40 @@ def snapshot_by_check(extracts: DataFrame, key: str, extracted_at: str,
                      .select(key, F.col(extracted_at).alias("valid_from"), "valid_to", *tracked))
 
 
-def change_feed(before: DataFrame, after: DataFrame, key: str, attrs: Sequence[str]) -> DataFrame:
+def change_feed(before: DataFrame, after: DataFrame, key, attrs: Sequence[str]) -> DataFrame:
     """Diff two full extracts as INSERT, DELETE and flagged DELETE+INSERT update pairs.
 
-    Returns ``key, action, is_update`` and the attributes (old values on
-    DELETE rows, new on INSERT rows). Unchanged keys give no rows.
+    ``key`` is a column name or a list of them. Returns the key columns,
+    ``action, is_update`` and the attributes (old values on DELETE rows, new on
+    INSERT rows); attributes compare NULL-safely and unchanged keys give no rows.
     """
-    a = after.select(key, *attrs).alias("a")
-    b = before.select(key, *attrs).alias("b")
-    j = b.join(a, F.col(f"b.{key}") == F.col(f"a.{key}"), "full_outer")
+    keys = [key] if isinstance(key, str) else list(key)
+    a = after.select(*keys, *attrs).alias("a")
+    b = before.select(*keys, *attrs).alias("b")
+    cond = None
+    for k in keys:
+        c = F.col(f"b.{k}") == F.col(f"a.{k}")
+        cond = c if cond is None else cond & c
+    j = b.join(a, cond, "full_outer")
     same = F.lit(True)
     for c in attrs:
         same = same & F.col(f"b.{c}").eqNullSafe(F.col(f"a.{c}"))
-    in_b, in_a = F.col(f"b.{key}").isNotNull(), F.col(f"a.{key}").isNotNull()
+    in_b, in_a = F.col(f"b.{keys[0]}").isNotNull(), F.col(f"a.{keys[0]}").isNotNull()
 
     def side(p: str) -> Column:
         return F.struct(*[F.col(f"{p}.{c}").alias(c) for c in attrs])
 
+    def event(action: str, update: bool, p: str) -> Column:
+        return F.struct(F.lit(action).alias("action"), F.lit(update).alias("is_update"), side(p).alias("v"))
+
     events = F.array(
-        F.when(in_b & ~in_a, F.struct(F.lit("DELETE").alias("action"), F.lit(False).alias("is_update"), side("b").alias("v"))),
-        F.when(~in_b & in_a, F.struct(F.lit("INSERT").alias("action"), F.lit(False).alias("is_update"), side("a").alias("v"))),
-        F.when(in_b & in_a & ~same, F.struct(F.lit("DELETE").alias("action"), F.lit(True).alias("is_update"), side("b").alias("v"))),
-        F.when(in_b & in_a & ~same, F.struct(F.lit("INSERT").alias("action"), F.lit(True).alias("is_update"), side("a").alias("v"))))
-    out = (j.select(F.coalesce(F.col(f"b.{key}"), F.col(f"a.{key}")).alias(key),
-                    F.explode(F.filter(events, lambda e: e.isNotNull())).alias("e")))
-    return out.select(key, "e.action", "e.is_update", *[F.col(f"e.v.{c}").alias(c) for c in attrs])
+        F.when(in_b & ~in_a, event("DELETE", False, "b")),
+        F.when(~in_b & in_a, event("INSERT", False, "a")),
+        F.when(in_b & in_a & ~same, event("DELETE", True, "b")),
+        F.when(in_b & in_a & ~same, event("INSERT", True, "a")))
+    out = j.select(*[F.coalesce(F.col(f"b.{k}"), F.col(f"a.{k}")).alias(k) for k in keys],
+                   F.explode(F.filter(events, lambda e: e.isNotNull())).alias("e"))
+    return out.select(*keys, "e.action", "e.is_update", *[F.col(f"e.v.{c}").alias(c) for c in attrs])
 
 
 def apply_deletes(dim: DataFrame, deletes: DataFrame, key: str, at: str, hard: bool = False) -> DataFrame:
