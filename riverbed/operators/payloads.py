@@ -51,7 +51,8 @@ def split_documents(df: DataFrame, text_col: str, doc_col: str = "doc",
                          .cast("int"))
              .drop("_v", "_is_array", "_pos"))
     if not keep_invalid:
-        out = out.filter(F.col("is_valid_json"))
+        # Filter on the generated column so the parse is not repeated below the explode.
+        out = out.filter(F.col(doc_col).isNotNull())
     return out
 
 
@@ -108,38 +109,82 @@ def flatten_array(df: DataFrame, doc: str, path: str, item: str | None = None,
 
 
 def json_family(value) -> Column:
-    """JSON type family of a VARIANT value: integer, number, string, boolean, object, array, null."""
-    t = F.schema_of_variant(_col(value))
-    return (F.when(_col(value).isNull(), F.lit(None).cast("string"))
-            .when(t == "VOID", F.lit("null"))
+    """JSON type family of a VARIANT value: integer, number, string, boolean, object, array, null.
+
+    Containers are recognised by shallow casts (no walk of their contents);
+    only scalars go through ``schema_of_variant``, which is constant-time for
+    them.
+    """
+    v = _col(value)
+    t = F.schema_of_variant(v)
+    return (F.when(v.isNull(), F.lit(None).cast("string"))
+            .when(F.is_variant_null(v), F.lit("null"))
+            .when(F.try_variant_get(v, "$", "array<variant>").isNotNull(), F.lit("array"))
+            .when(F.try_variant_get(v, "$", "map<string,variant>").isNotNull(), F.lit("object"))
             .when(t.isin("BIGINT", "INT", "SMALLINT", "TINYINT"), F.lit("integer"))
             .when(t.startswith("DECIMAL") | t.isin("DOUBLE", "FLOAT"), F.lit("number"))
             .when(t == "STRING", F.lit("string"))
             .when(t == "BOOLEAN", F.lit("boolean"))
-            .when(t.startswith("OBJECT"), F.lit("object"))
-            .when(t.startswith("ARRAY"), F.lit("array"))
             .otherwise(F.lower(t)))
 
 
 def top_level_entries(doc) -> Column:
-    """Array of (key, value) structs for the top-level fields of an object document."""
-    return F.map_entries(F.try_variant_get(_col(doc), "$", "map<string,variant>"))
+    """Array of (key, value) structs for the top-level fields of a document (empty unless an object)."""
+    entries = F.map_entries(F.try_variant_get(_col(doc), "$", "map<string,variant>"))
+    return F.coalesce(entries, F.array().cast("array<struct<key:string,value:variant>>"))
 
 
 def field_presence(df: DataFrame, doc: str, contract: Mapping[str, Sequence[str]]) -> DataFrame:
-    """Per contract field, whether each document carries it (name case ignored) and in which family.
+    """Per contract field, whether each document carries it (name case ignored) and in an allowed family.
 
-    Adds ``<field>__present`` and ``<field>__typed`` boolean columns computed with
-    higher-order functions over the document's own entries, so a whole-table
-    check is one scan and one small aggregate, with no explode or shuffle.
+    Adds ``<field>__present`` and ``<field>__typed`` boolean columns. Each
+    document's top-level (name, family) pairs are computed once, then every
+    contract field is a higher-order ``exists`` over that short array; a
+    whole-table check is one scan and one small aggregate, with no explode or
+    shuffle. A JSON null counts as present with a matching type.
     """
-    entries = top_level_entries(doc)
+    fams = F.transform(top_level_entries(doc),
+                       lambda e: F.struct(F.lower(e["key"]).alias("k"), json_family(e["value"]).alias("f")))
+    staged = df.select("*", fams.alias("_fams"))
+
+    def named(field: str):
+        return lambda e: e["k"] == F.lit(field)
+
+    def named_and_typed(field: str, allowed: list[str]):
+        return lambda e: (e["k"] == F.lit(field)) & e["f"].isin(allowed)
+
     cols = []
     for field, families in contract.items():
-        fam_sql = ",".join(f"'{f}'" for f in families) + ",'null'"
-        present = F.exists(entries, lambda e, f=field: F.lower(e["key"]) == F.lit(f))
-        typed = F.exists(entries, lambda e, f=field, fs=fam_sql:
-                         (F.lower(e["key"]) == F.lit(f)) & json_family(e["value"]).isin(
-                             [x.strip("'") for x in fs.split(",")]))
-        cols += [present.alias(f"{field}__present"), typed.alias(f"{field}__typed")]
-    return df.select("*", *cols)
+        allowed = list(families) + ["null"]
+        cols += [F.exists("_fams", named(field)).alias(f"{field}__present"),
+                 F.exists("_fams", named_and_typed(field, allowed)).alias(f"{field}__typed")]
+    return staged.select(*df.columns, *cols)
+
+
+def contract_violations(docs: DataFrame, doc: str, contract: Mapping[str, Sequence[str]],
+                        strict: bool = False) -> DataFrame:
+    """Per contract field: documents missing it and documents carrying another type family.
+
+    With ``strict``, top-level fields outside the contract are reported too
+    (as missing 0 and wrong_type their document count). Status is FAIL when
+    either count is above 0.
+    """
+    flagged = field_presence(docs, doc, contract)
+    aggs = []
+    for i, field in enumerate(contract):
+        aggs += [F.count_if(~F.col(f"{field}__present")).alias(f"m{i}"),
+                 F.count_if(F.col(f"{field}__present") & ~F.col(f"{field}__typed")).alias(f"w{i}")]
+    counted = flagged.agg(*aggs)
+    rows = F.array(*[F.struct(F.lit(f).alias("field"), F.col(f"m{i}").alias("missing"),
+                              F.col(f"w{i}").alias("wrong_type")) for i, f in enumerate(contract)])
+    out = counted.select(F.inline(rows))
+    if strict:
+        names = [f.lower() for f in contract]
+        extra = (docs.select(F.explode(top_level_entries(doc)).alias("e"))
+                 .select(F.lower("e.key").alias("field"))
+                 .filter(~F.col("field").isin(names))
+                 .groupBy("field").agg(F.count(F.lit(1)).alias("wrong_type"))
+                 .select("field", F.lit(0).cast("bigint").alias("missing"), "wrong_type"))
+        out = out.unionByName(extra)
+    return out.withColumn("status", F.when((F.col("missing") > 0) | (F.col("wrong_type") > 0), "FAIL")
+                          .otherwise("PASS"))

@@ -54,16 +54,16 @@ def load_order_position() -> list:
             F.coalesce(F.col("element_index"), F.lit(-1))]
 
 
-def chosen_documents(docs: DataFrame) -> DataFrame:
+def chosen_documents(docs: DataFrame, extra_keys=()) -> DataFrame:
     """The document staging keeps per order: the latest loaded (time, file, row, position)."""
     keyed = docs.filter(F.col("is_valid_json") & F.col("order_id").isNotNull())
-    return latest_per_key(keyed, ["order_id"], load_order_position())
+    return latest_per_key(keyed, [*extra_keys, "order_id"], load_order_position())
 
 
-def stage_orders_from(docs: DataFrame) -> DataFrame:
+def stage_orders_from(docs: DataFrame, extra_keys=()) -> DataFrame:
     """Staged orders from parsed documents: ids as text, money as decimal(10,2)."""
-    chosen = chosen_documents(docs)
-    return chosen.select(
+    chosen = chosen_documents(docs, extra_keys)
+    return chosen.select(*extra_keys,
         F.col("order_id").cast("string").alias("order_id"),
         F.col("customer_id").cast("string").alias("customer_id"),
         "store_id",
