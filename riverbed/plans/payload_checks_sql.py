@@ -70,3 +70,18 @@ SELECT *, CASE WHEN row_count = 0 THEN 'LOAD_FAILED' WHEN error_count = 0 THEN '
                ELSE 'PARTIALLY_LOADED' END AS status
 FROM agg
 """
+
+RELOAD_FAILED_FILES = """
+WITH files AS (
+  SELECT DISTINCT file_name FROM file_loads
+  WHERE pipe_name = 'orders_json' AND status IN ('LOAD_FAILED', 'PARTIALLY_LOADED')
+    AND last_load_time >= TIMESTAMPTZ '2025-10-01 00:00:00+00' - INTERVAL 24 HOUR
+    AND last_load_time < TIMESTAMPTZ '2025-10-01 00:00:00+00'),
+lines AS (SELECT * FROM order_payloads WHERE file_name IN (SELECT file_name FROM files)),
+loaded AS (SELECT DISTINCT file_name, file_row_number FROM lines
+           WHERE ingestion_timestamp < TIMESTAMPTZ '2025-10-01 00:00:00+00')
+SELECT file_name, file_row_number, raw_payload AS payload FROM lines l
+WHERE NOT EXISTS (SELECT 1 FROM loaded d WHERE d.file_name = l.file_name AND d.file_row_number = l.file_row_number)
+  AND try(json(raw_payload)) IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY file_name, file_row_number ORDER BY ingestion_timestamp DESC) = 1
+"""

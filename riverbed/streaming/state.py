@@ -1,0 +1,57 @@
+"""Versioned tables for streaming sinks: one folder per micro-batch epoch.
+
+A ``foreachBatch`` sink writes the next version of its table to
+``<root>/epoch=<id>``; a retried epoch overwrites only its own folder, so a
+replay after a failure cannot double-apply a batch. The current table is the
+version with the greatest epoch.
+"""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def version_path(root: str, epoch: int) -> str:
+    return os.path.join(root, f"epoch={epoch:012d}")
+
+
+def write_version(df: DataFrame, root: str, epoch: int) -> None:
+    df.write.mode("overwrite").parquet(version_path(root, epoch))
+
+
+def committed_epochs(spark: SparkSession, root: str) -> list[int]:
+    """Epochs whose version folder holds a completed write (a ``_SUCCESS`` marker).
+
+    Lists folders through the cluster's Hadoop file system, so it works on any
+    shared store and reads no data.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    path = jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(conf)
+    if not fs.exists(path):
+        return []
+    out = []
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if name.startswith("epoch=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            out.append(int(name.split("=", 1)[1]))
+    return sorted(out)
+
+
+def latest_epoch(spark: SparkSession, root: str, before: int | None = None) -> int | None:
+    """Greatest committed epoch below ``before``."""
+    epochs = [e for e in committed_epochs(spark, root) if before is None or e < before]
+    return epochs[-1] if epochs else None
+
+
+def read_version(spark: SparkSession, root: str, epoch: int) -> DataFrame:
+    return spark.read.parquet(version_path(root, epoch))
+
+
+def read_latest(spark: SparkSession, root: str, empty: DataFrame) -> DataFrame:
+    """The newest version of the table, or ``empty`` before the first batch."""
+    e = latest_epoch(spark, root)
+    return empty if e is None else read_version(spark, root, e)
