@@ -166,3 +166,25 @@ def as_of_filter(column: str, as_of, span_expr: str) -> Column:
     """``column`` within [as_of - span, as_of]."""
     end = ts_lit(as_of)
     return (F.col(column) >= end - F.expr(f"INTERVAL {span_expr}")) & (F.col(column) <= end)
+
+
+def conform_table(df: DataFrame, types: dict[str, str], zones: dict[str, tuple[str, str]] | None = None):
+    """Type text columns safely and shift time zones; return (typed rows, failed-conversion counts).
+
+    Each ``types`` column is trimmed and converted with ``try_cast`` (dates with
+    ``try_to_date``), so a text that is not a valid value becomes NULL instead
+    of failing the job. ``zones`` maps a timestamp column to (output name,
+    zone): the instant shown as wall-clock time in that zone
+    (``timestamp_ntz``). The counts row holds, per converted column, the
+    non-NULL texts that became NULL, from the same single pass.
+    """
+    typed = {}
+    for c, t in types.items():
+        text = F.trim(F.col(c))
+        typed[c] = (F.expr(f"try_to_date(trim(`{c}`), 'yyyy-MM-dd')") if t == "date"
+                    else text.try_cast(t))
+    out = df.select(*[typed[c].alias(c) if c in typed else F.col(c) for c in df.columns],
+                    *[F.convert_timezone(F.lit("UTC"), F.lit(z), F.col(c).cast("timestamp_ntz")).alias(name)
+                      for c, (name, z) in (zones or {}).items()])
+    failures = df.agg(*[F.count_if(F.col(c).isNotNull() & typed[c].isNull()).alias(c) for c in types])
+    return out, failures

@@ -17,7 +17,7 @@ from riverbed.operators import quality as q
 from riverbed.operators.payloads import get_path
 from riverbed.plans.customers import customer_scd2_merge, duplicate_current_versions_from
 from riverbed.plans.orders import chosen_documents, order_documents, stage_orders_from
-from riverbed.sources.sinks import quarantine_dirty
+from riverbed.sources.sinks import quarantine_dirty, write_table
 from riverbed.sources.tables import read_table
 
 #: Charge statuses the payment processor may report.
@@ -231,3 +231,18 @@ def run_checks(spark: SparkSession, data_dir: str) -> DataFrame:
         out = row if out is None else out.unionByName(row)
     return out.withColumn("status", F.when(F.col("failures") == 0, "PASS")
                           .otherwise(F.upper("severity")))
+
+
+#: Target types of the ERP inventory text columns.
+INVENTORY_TYPES = {"quantity_on_hand": "int", "reorder_point": "int", "max_capacity": "int",
+                   "unit_cost": "decimal(12,2)", "snapshot_date": "date"}
+
+
+def conform_inventory_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Inventory text typed safely, load time in New York wall-clock time; failed conversions counted."""
+    levels = read_table(spark, data_dir, "stock_levels").select(
+        "sku_id", "warehouse_id", *INVENTORY_TYPES, "ingestion_timestamp")
+    typed, failures = q.conform_table(levels, INVENTORY_TYPES,
+                                      {"ingestion_timestamp": ("ingestion_local", "America/New_York")})
+    write_table(failures, "inventory_conversion_failures")
+    return typed.drop("ingestion_timestamp")

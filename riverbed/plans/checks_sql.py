@@ -189,3 +189,15 @@ RUN_CHECKS = ORDER_DOCUMENTS.replace("WITH raw AS", "WITH RECURSIVE raw AS") + "
 SELECT test_name, severity, failures,
        CASE WHEN failures = 0 THEN 'PASS' ELSE upper(severity) END AS status FROM t
 """
+
+_DEC = ("CASE WHEN regexp_full_match(trim({c}), '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)') "
+        "THEN TRY_CAST(trim({c}) AS DECIMAL(12,2)) END")
+
+CONFORM_INVENTORY_TYPES = f"""
+SELECT sku_id, warehouse_id, {_INT.format(c='quantity_on_hand')} AS quantity_on_hand,
+       {_INT.format(c='reorder_point')} AS reorder_point, {_INT.format(c='max_capacity')} AS max_capacity,
+       {_DEC.format(c='unit_cost')} AS unit_cost,
+       TRY_CAST(strptime(trim(snapshot_date), '%Y-%m-%d') AS DATE) AS snapshot_date,
+       timezone('America/New_York', ingestion_timestamp) AS ingestion_local
+FROM stock_levels
+"""

@@ -297,3 +297,30 @@ def watermark_incremental_read(spark: SparkSession, data_dir: str,
     return out.select("run_at", "low_watermark",
                       F.coalesce("max_read", "low_watermark").alias("high_watermark"),
                       "rows_read", "status")
+
+
+def replay_quarantine_from(target: DataFrame, dlq: DataFrame):
+    """Merge quarantined order records marked fixed, after validating them again.
+
+    ``dlq`` holds quarantined rows with their (possibly corrected) text in
+    ``raw_payload``, lineage, and ``is_fixed``. Fixed rows are parsed and
+    validated with the merge rules; the valid ones merge with the
+    strictly-newer rule, the rest stay quarantined. Returns (next curated
+    table, one report row per quarantined record with its replay status).
+    """
+    fixed = dlq.filter(F.coalesce("is_fixed", F.lit(False)))
+    docs = order_documents(fixed.select("raw_payload", "file_name", "file_row_number", "ingestion_timestamp"))
+    records = merge_records(docs)
+    merged = merge_batch(target, records).select(*CURATED_COLUMNS)
+    ok = (records.groupBy("file_name", "file_row_number", "ingestion_timestamp")
+          .agg(F.count(F.lit(1)).alias("_docs")))
+    failing = quarantined_records(docs).groupBy("file_name", "file_row_number", "ingestion_timestamp") \
+        .agg(F.min("validation_error").alias("_still"))
+    report = (dlq.join(ok, ["file_name", "file_row_number", "ingestion_timestamp"], "left")
+                 .join(failing, ["file_name", "file_row_number", "ingestion_timestamp"], "left")
+                 .select("file_name", "file_row_number", "ingestion_timestamp", "validation_error",
+                         F.when(~F.coalesce("is_fixed", F.lit(False)), "NOT_FIXED")
+                          .when(F.col("_still").isNull() & F.col("_docs").isNotNull(), "REPLAYED")
+                          .otherwise("STILL_QUARANTINED").alias("replay_status"),
+                         F.col("_still").alias("remaining_error")))
+    return merged, report
