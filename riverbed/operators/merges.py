@@ -306,10 +306,11 @@ def apply_deletes(dim: DataFrame, deletes: DataFrame, key: str, at: str, hard: b
         return dim.join(deletes.select(key), key, "left_anti").withColumn("is_deleted", F.lit(False))
     d = deletes.select(F.col(key).alias("_dk"), F.col(at).alias("_dat"))
     j = dim.join(d, dim[key] == d["_dk"], "left")
-    hit = F.col("_dk").isNotNull() & F.col("is_current") & (F.col("valid_from") < F.col("_dat"))
-    return (j.withColumn("valid_to", F.when(hit, F.col("_dat")).otherwise(F.col("valid_to")))
-             .withColumn("is_current", F.when(hit, F.lit(False)).otherwise(F.col("is_current")))
-             .withColumn("is_deleted", hit)
+    hit = F.coalesce(F.col("_dk").isNotNull() & F.col("is_current") & (F.col("valid_from") < F.col("_dat")),
+                     F.lit(False))
+    return (j.withColumn("is_deleted", hit)
+             .withColumn("valid_to", F.when(F.col("is_deleted"), F.col("_dat")).otherwise(F.col("valid_to")))
+             .withColumn("is_current", F.when(F.col("is_deleted"), F.lit(False)).otherwise(F.col("is_current")))
              .drop("_dk", "_dat"))
 
 

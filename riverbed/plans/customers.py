@@ -17,7 +17,7 @@ from pyspark.sql.window import Window
 from riverbed.functions.keys import HASH_TS_FORMAT, hash_diff, md5_text, unknown_member_key
 from riverbed.functions.timing import EPOCH, ts_lit
 from riverbed.operators.merges import apply_deletes, latest_per_key, scd2_fold
-from riverbed.plans.marts import latest_customers
+from riverbed.plans.marts import PROFILE_TIEBREAK, latest_customers
 from riverbed.plans.order_cdc import merge_records
 from riverbed.plans.orders import order_documents
 from riverbed.sources.tables import read_table
@@ -207,7 +207,7 @@ def customer_snapshot_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Timestamp snapshot: each distinct update time of a customer opens a version."""
     feed = read_table(spark, data_dir, "customer_feed")
     points = latest_per_key(feed, ["customer_id", "updated_at"],
-                            [F.col("ingestion_timestamp"), F.col("email")])
+                            [F.col("ingestion_timestamp"), F.col("email"), *[F.col(c) for c in PROFILE_TIEBREAK]])
     w = Window.partitionBy("customer_id").orderBy("updated_at")
     return points.select("customer_id", F.col("updated_at").alias("valid_from"),
                          F.lead("updated_at").over(w).alias("valid_to"),

@@ -98,7 +98,8 @@ CUSTOMER_SNAPSHOT_HISTORY = """
 WITH pts AS (
   SELECT * FROM customer_feed
   QUALIFY row_number() OVER (PARTITION BY customer_id, updated_at
-          ORDER BY ingestion_timestamp DESC, email DESC NULLS LAST) = 1)
+          ORDER BY ingestion_timestamp DESC, email DESC NULLS LAST,
+          first_name DESC NULLS LAST, last_name DESC NULLS LAST, phone DESC NULLS LAST, card_number DESC NULLS LAST, age DESC NULLS LAST, region DESC NULLS LAST, country_code DESC NULLS LAST, accepts_marketing DESC NULLS LAST, is_deleted DESC NULLS LAST, created_at DESC NULLS LAST) = 1)
 SELECT customer_id, updated_at AS valid_from,
        lead(updated_at) OVER (PARTITION BY customer_id ORDER BY updated_at) AS valid_to,
        first_name, last_name, email, region, accepts_marketing
@@ -113,12 +114,14 @@ WITH cur AS (
   SELECT customer_id, {_HD} AS h FROM customer_feed
   WHERE ingestion_timestamp < TIMESTAMPTZ '2025-10-01 00:00:00+00'
   QUALIFY row_number() OVER (PARTITION BY customer_id
-          ORDER BY updated_at DESC, ingestion_timestamp DESC, email DESC NULLS LAST) = 1),
+          ORDER BY updated_at DESC, ingestion_timestamp DESC, email DESC NULLS LAST,
+          first_name DESC NULLS LAST, last_name DESC NULLS LAST, phone DESC NULLS LAST, card_number DESC NULLS LAST, age DESC NULLS LAST, region DESC NULLS LAST, country_code DESC NULLS LAST, accepts_marketing DESC NULLS LAST, is_deleted DESC NULLS LAST, created_at DESC NULLS LAST) = 1),
 inc AS (
   SELECT customer_id, {_HD} AS h FROM customer_feed
   WHERE ingestion_timestamp >= TIMESTAMPTZ '2025-10-01 00:00:00+00'
   QUALIFY row_number() OVER (PARTITION BY customer_id
-          ORDER BY updated_at DESC, ingestion_timestamp DESC, email DESC NULLS LAST) = 1)
+          ORDER BY updated_at DESC, ingestion_timestamp DESC, email DESC NULLS LAST,
+          first_name DESC NULLS LAST, last_name DESC NULLS LAST, phone DESC NULLS LAST, card_number DESC NULLS LAST, age DESC NULLS LAST, region DESC NULLS LAST, country_code DESC NULLS LAST, accepts_marketing DESC NULLS LAST, is_deleted DESC NULLS LAST, created_at DESC NULLS LAST) = 1)
 SELECT i.customer_id, i.h AS hash_diff, c.h IS NULL AS is_new
 FROM inc i LEFT JOIN cur c ON i.customer_id = c.customer_id
 WHERE c.h IS NULL OR c.h <> i.h

@@ -44,10 +44,20 @@ def stage_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return stage_customers_from(read_table(spark, data_dir, "customer_feed"))
 
 
+#: Final tie-breakers among profile rows equal in update time, load time and email.
+PROFILE_TIEBREAK = ["first_name", "last_name", "phone", "card_number", "age", "region", "country_code",
+                    "accepts_marketing", "is_deleted", "created_at"]
+
+
 def latest_customers(feed: DataFrame) -> DataFrame:
-    """Latest profile row per customer: update time, then load time, then email (NULL least)."""
+    """Latest profile row per customer: update time, then load time, then email (NULL least).
+
+    Rows equal in all three are told apart by the remaining columns, so the
+    choice never depends on row order.
+    """
     return latest_per_key(feed, ["customer_id"],
-                          [F.col("updated_at"), F.col("ingestion_timestamp"), F.col("email")])
+                          [F.col("updated_at"), F.col("ingestion_timestamp"), F.col("email"),
+                           *[F.col(c) for c in PROFILE_TIEBREAK]])
 
 
 def stage_payments_from(charges: DataFrame) -> DataFrame:

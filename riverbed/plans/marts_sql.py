@@ -32,7 +32,8 @@ _LATEST_CUSTOMERS = """
 latest_customers AS (
   SELECT * FROM customer_feed
   QUALIFY row_number() OVER (PARTITION BY customer_id
-          ORDER BY updated_at DESC, ingestion_timestamp DESC, email DESC NULLS LAST) = 1),
+          ORDER BY updated_at DESC, ingestion_timestamp DESC, email DESC NULLS LAST,
+          first_name DESC NULLS LAST, last_name DESC NULLS LAST, phone DESC NULLS LAST, card_number DESC NULLS LAST, age DESC NULLS LAST, region DESC NULLS LAST, country_code DESC NULLS LAST, accepts_marketing DESC NULLS LAST, is_deleted DESC NULLS LAST, created_at DESC NULLS LAST) = 1),
 customers AS (
   SELECT CAST(customer_id AS VARCHAR) AS customer_id, first_name, last_name, email AS email_address,
          CASE WHEN lower(accepts_marketing) IN ('true','yes','1','t','y','on') THEN true
