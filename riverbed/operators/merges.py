@@ -21,28 +21,25 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _top_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    w = Window.partitionBy(*keys).orderBy(*order)
+    return df.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1).drop("_rank")
+
+
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """Keep one row per key: the greatest by ``order``, compared left to right.
+    """Keep one row per key: the greatest by ``order``, compared left to right (NULL least).
 
-    Runs as an aggregate (``max_by`` over a row struct), so each partition
-    combines its own rows before the shuffle and a hot key never lands in one
-    sort. Put unique lineage columns (file, row number) last in ``order`` to make
-    ties deterministic.
+    A rank-1 filter over a window: Spark plans it with a partial top-1 per key
+    before the shuffle (``WindowGroupLimit``), so each partition sends at most
+    one row per key and a hot key costs no more than any other. Put unique
+    lineage columns last in ``order`` to make ties deterministic.
     """
-    cols = df.columns
-    rank = F.struct(*[_col(o).alias(f"_o{i}") for i, o in enumerate(order)])
-    return (df.groupBy(*keys)
-              .agg(F.max_by(F.struct(*[F.col(c) for c in cols]), rank).alias("_w"))
-              .select("_w.*"))
+    return _top_per_key(df, keys, [_col(o).desc_nulls_last() for o in order])
 
 
 def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """Keep one row per key: the least by ``order``, compared left to right (``min_by``)."""
-    cols = df.columns
-    rank = F.struct(*[_col(o).alias(f"_o{i}") for i, o in enumerate(order)])
-    return (df.groupBy(*keys)
-              .agg(F.min_by(F.struct(*[F.col(c) for c in cols]), rank).alias("_w"))
-              .select("_w.*"))
+    """Keep one row per key: the least by ``order``, compared left to right (NULL least)."""
+    return _top_per_key(df, keys, [_col(o).asc_nulls_first() for o in order])
 
 
 def merge_latest(target: DataFrame, changes: DataFrame, key: str, ts: str,

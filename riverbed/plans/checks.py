@@ -99,7 +99,7 @@ def inventory_rule_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def return_rule_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refund lines may not exceed the quantity bought and need a reason."""
-    chosen = chosen_documents(order_documents(read_table(spark, data_dir, "order_payloads")))
+    chosen = chosen_documents(order_documents(read_table(spark, data_dir, "order_payloads")), with_doc=True)
     lines = get_path("doc", "line_items", "array<struct<line_id:int,quantity:int>>")
     refunds = chosen.select("order_id", lines.alias("lines"),
                             F.explode(get_path("doc", "refunds", "array<variant>")).alias("r"))
@@ -118,7 +118,7 @@ def return_rule_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def promotion_rule_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Promotions need start on or before end and a discount in (0, 100]."""
-    chosen = chosen_documents(order_documents(read_table(spark, data_dir, "order_payloads")))
+    chosen = chosen_documents(order_documents(read_table(spark, data_dir, "order_payloads")), with_doc=True)
     promo = chosen.filter(get_path("doc", "promotion", "map<string,variant>").isNotNull())
     rows = promo.select(
         "order_id", get_path("doc", "promotion.code", "string").alias("code"),
@@ -132,7 +132,7 @@ def promotion_rule_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_link_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders must name a known customer and their subtotal must equal the sum of their lines."""
-    chosen = chosen_documents(order_documents(read_table(spark, data_dir, "order_payloads")))
+    chosen = chosen_documents(order_documents(read_table(spark, data_dir, "order_payloads")), with_doc=True)
     lines = get_path("doc", "line_items",
                      "array<struct<quantity:int,unit_price:decimal(12,2),discount_amount:decimal(12,2)>>")
     total = F.aggregate(F.coalesce(lines, F.array().cast(

@@ -216,7 +216,7 @@ def fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_sales_lines_from(docs: DataFrame) -> DataFrame:
     """One row per line item of each order's chosen document."""
-    chosen = chosen_documents(docs)
+    chosen = chosen_documents(docs, with_doc=True)
     lines = chosen.select(
         F.col("order_id").cast("string").alias("order_id"),
         F.col("customer_id").cast("string").alias("customer_id"),

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from riverbed.operators.merges import latest_per_key
 from riverbed.operators.payloads import get_path, split_documents
-from riverbed.sources.tables import read_table
+from riverbed.sources.tables import read_table, spread
 
 LINEAGE = ["file_name", "file_row_number", "ingestion_timestamp"]
 
@@ -27,7 +27,7 @@ def order_documents(payloads: DataFrame) -> DataFrame:
     accepted), money as decimal(38,2), times as UTC timestamps, ``store_id``
     with empty text as NULL.
     """
-    docs = split_documents(payloads, "raw_payload")
+    docs = split_documents(spread(payloads), "raw_payload")
     d = "doc"
     return docs.select(
         "raw_payload", *LINEAGE, "is_valid_json", "element_index", d,
@@ -54,10 +54,21 @@ def load_order_position() -> list:
             F.coalesce(F.col("element_index"), F.lit(-1))]
 
 
-def chosen_documents(docs: DataFrame, extra_keys=()) -> DataFrame:
-    """The document staging keeps per order: the latest loaded (time, file, row, position)."""
+#: Typed fields of a document, carried by staging (the raw text and VARIANT are left behind).
+STAGED_FIELDS = ["customer_id", "store_id", "status", "created_at", "updated_at", "subtotal", "tax_amount",
+                 "shipping_amount", "total_amount", "is_deleted", "schema_version", "channel"]
+
+
+def chosen_documents(docs: DataFrame, extra_keys=(), with_doc: bool = False) -> DataFrame:
+    """The document staging keeps per order: the latest loaded (time, file, row, position).
+
+    Only the typed fields travel through the per-order aggregate; the parsed
+    document comes along only when a caller needs nested fields
+    (``with_doc``), since it is by far the widest column.
+    """
     keyed = docs.filter(F.col("is_valid_json") & F.col("order_id").isNotNull())
-    return latest_per_key(keyed, [*extra_keys, "order_id"], load_order_position())
+    cols = [*extra_keys, "order_id", *LINEAGE, "element_index", *STAGED_FIELDS] + (["doc"] if with_doc else [])
+    return latest_per_key(keyed.select(*cols), [*extra_keys, "order_id"], load_order_position())
 
 
 def stage_orders_from(docs: DataFrame, extra_keys=()) -> DataFrame:
@@ -108,7 +119,7 @@ def order_fields_versioned(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     from riverbed.operators.payloads import extract_versioned
 
-    docs = split_documents(read_table(spark, data_dir, "order_payloads"), "raw_payload",
+    docs = split_documents(spread(read_table(spark, data_dir, "order_payloads")), "raw_payload",
                            keep_invalid=False)
     version = get_path("doc", "schema_version", "int")
     base = {

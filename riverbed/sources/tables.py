@@ -15,3 +15,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One landed table as a DataFrame; column pruning and filters reach the scan."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     return spark.read.parquet(table_path(data_dir, name))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over every core before CPU-heavy per-row work (such as JSON parsing).
+
+    A landed table that arrives as fewer splits than the cluster has cores
+    (one large file, one row group) would otherwise be parsed by a few tasks.
+    Large inputs already have many splits, and then this changes nothing.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
