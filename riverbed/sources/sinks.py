@@ -57,17 +57,21 @@ def overwrite_partitions(delta: DataFrame, path: str, by: Sequence[str]) -> None
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
 
 
-def write_clustered(df: DataFrame, path: str, keys: Sequence[str], files: int | None = None,
-                    max_records_per_file: int = 1_000_000) -> None:
+def write_clustered(df: DataFrame, path: str, keys: Sequence[str], partition_by: Sequence[str] = (),
+                    files: int | None = None, max_records_per_file: int = 1_000_000) -> None:
     """Lay rows out so each file covers a narrow range of ``keys``.
 
-    Range partitioning on the keys (sampled bounds, no driver collect of rows),
-    then a sort within each partition, so Parquet min/max statistics of every
-    file and row group are tight and range filters skip the rest.
+    ``partition_by`` columns become folders, so filters on them prune whole
+    folders when the query is planned. Inside, rows are range-partitioned on
+    the keys (Spark samples the bounds; no rows go to the driver) and sorted,
+    so every file's and row group's min/max statistics are tight and the
+    Parquet reader skips the rest.
     """
     n = files or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    (df.repartitionByRange(n, *[F.col(k) for k in keys])
-       .sortWithinPartitions(*keys)
-       .write.mode("errorifexists")
-       .option("maxRecordsPerFile", max_records_per_file)
-       .parquet(path))
+    writer = (df.repartitionByRange(n, *[F.col(k) for k in keys])
+                .sortWithinPartitions(*keys)
+                .write.mode("errorifexists")
+                .option("maxRecordsPerFile", max_records_per_file))
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
