@@ -42,9 +42,14 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -
     return _top_per_key(df, keys, [_col(o).asc_nulls_first() for o in order])
 
 
+#: Largest change set merged by broadcasting it against the target (rows).
+BROADCAST_CHANGES = 2_000_000
+
+
 def merge_latest(target: DataFrame, changes: DataFrame, key: str, ts: str,
                  update_cols: Sequence[str] | None = None, allow_equal: bool = False,
-                 insert_values: dict[str, Column] | None = None) -> DataFrame:
+                 insert_values: dict[str, Column] | None = None,
+                 broadcast_rows: int = BROADCAST_CHANGES) -> DataFrame:
     """Upsert one winner per key into the target when it is strictly newer.
 
     ``changes`` must already hold one row per key (see :func:`latest_per_key`)
@@ -53,25 +58,41 @@ def merge_latest(target: DataFrame, changes: DataFrame, key: str, ts: str,
     stored one (or equal, with ``allow_equal`` for repairs); an older or equal
     record changes nothing, so re-applying a batch is a no-op. Unmatched keys are
     inserted, with ``insert_values`` overriding columns of inserted rows.
+
+    A change set of at most ``broadcast_rows`` rows (counted first) is
+    broadcast: the target streams through a hash join and is never shuffled,
+    and inserts are the changes whose keys the target lacks. Larger change
+    sets use a full outer join.
     """
     cols = target.columns
     update_cols = list(update_cols) if update_cols is not None else [c for c in cols if c != key]
     insert_values = insert_values or {}
+    changes = changes.select(*cols)
+    small = changes.limit(broadcast_rows + 1).count() <= broadcast_rows
     t = target.alias("t")
-    c = changes.select(*cols).alias("c")
-    joined = t.join(c, F.col(f"t.{key}") == F.col(f"c.{key}"), "full_outer")
+    c = (F.broadcast(changes) if small else changes).alias("c")
     newer = (F.col(f"c.{ts}") >= F.col(f"t.{ts}")) if allow_equal else (F.col(f"c.{ts}") > F.col(f"t.{ts}"))
+    is_update = F.col(f"c.{key}").isNotNull() & newer
+
+    def kept_or_updated(name: str) -> Column:
+        tv, cv = F.col(f"t.{name}"), F.col(f"c.{name}")
+        return F.when(is_update, cv).otherwise(tv) if name in update_cols else tv
+
+    def inserted(name: str) -> Column:
+        return insert_values.get(name, F.col(name))
+
+    if small:
+        updated = t.join(c, F.col(f"t.{key}") == F.col(f"c.{key}"), "left").select(
+            *[kept_or_updated(n).alias(n) for n in cols])
+        matched = target.select(key).join(F.broadcast(changes.select(key)), key, "left_semi")
+        fresh = changes.join(matched, key, "left_anti").select(*[inserted(n).alias(n) for n in cols])
+        return updated.unionByName(fresh)
+    joined = t.join(c, F.col(f"t.{key}") == F.col(f"c.{key}"), "full_outer")
     is_insert = F.col(f"t.{key}").isNull()
-    is_update = F.col(f"t.{key}").isNotNull() & F.col(f"c.{key}").isNotNull() & newer
     out = []
     for name in cols:
-        tv, cv = F.col(f"t.{name}"), F.col(f"c.{name}")
-        ins = insert_values.get(name, cv)
-        if name in update_cols:
-            expr = F.when(is_insert, ins).when(is_update, cv).otherwise(tv)
-        else:
-            expr = F.when(is_insert, ins).otherwise(tv)
-        out.append(expr.alias(name))
+        ins = insert_values.get(name, F.col(f"c.{name}"))
+        out.append(F.when(is_insert, ins).otherwise(kept_or_updated(name)).alias(name))
     return joined.select(*out)
 
 

@@ -214,16 +214,23 @@ def failed_order_batches(ledger: DataFrame) -> DataFrame:
 
 
 def records_in_batches(records: DataFrame, batches: DataFrame) -> DataFrame:
-    """Records whose load time lies in (low, high] of a batch; a NULL high has no upper bound.
+    """Load times (with their record counts) inside (low, high] of each batch; NULL high is open.
 
-    Records are first counted per load time (one value per file load), so the
-    range join pairs batches with load times rather than with rows.
+    Records are first counted per load time (one value per file load). Each
+    batch is then spread over the UTC days its bounds cover, clamped to the
+    days that hold loads, and joined to the load times on the day: an equi
+    join, so neither side needs to be broadcast or compared pair by pair.
     """
     loads = records.groupBy("ingestion_timestamp").agg(F.count(F.lit(1)).alias("n"))
-    cond = ((loads["ingestion_timestamp"] > batches["low_watermark"])
-            & (batches["high_watermark"].isNull()
-               | (loads["ingestion_timestamp"] <= batches["high_watermark"])))
-    return loads.join(F.broadcast(batches), cond, "inner")
+    first = loads.agg(F.min("ingestion_timestamp")).scalar()
+    last = loads.agg(F.max("ingestion_timestamp")).scalar()
+    days = batches.select(
+        "*", F.explode(F.sequence(F.to_date(F.greatest(F.col("low_watermark"), first)),
+                                  F.to_date(F.coalesce(F.col("high_watermark"), last)))).alias("_day"))
+    keyed = loads.withColumn("_day", F.to_date("ingestion_timestamp"))
+    cond = ((F.col("ingestion_timestamp") > F.col("low_watermark"))
+            & (F.col("high_watermark").isNull() | (F.col("ingestion_timestamp") <= F.col("high_watermark"))))
+    return keyed.join(days, "_day").filter(cond).drop("_day")
 
 
 def replay_failed_batches(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -188,3 +188,13 @@ def test_apply_deletes_soft_and_hard(spark):
     assert not soft["k1"].is_deleted and soft["k3"].is_current
     hard = apply_deletes(dim, deletes, "id", "at", hard=True)
     assert [r.surrogate_key for r in hard.collect()] == ["k3"]
+
+
+def test_broadcast_and_shuffle_merge_paths_agree(spark):
+    target = spark.createDataFrame([(k, f"v{k}", k) for k in range(20)], "k int, v string, ts int")
+    changes = spark.createDataFrame([(k, f"n{k}", k + (1 if k % 2 else -1)) for k in range(10, 30)],
+                                    "k int, v string, ts int")
+    small = merge_latest(target, changes, "k", "ts")
+    large = merge_latest(target, changes, "k", "ts", broadcast_rows=0)
+    assert sorted(small.collect()) == sorted(large.collect())
+    assert len(small.collect()) == 30
