@@ -334,3 +334,34 @@ def apply_deletes(dim: DataFrame, deletes: DataFrame, key: str, at: str, hard: b
 
 def placeholder_start() -> Column:
     return ts_lit(EPOCH)
+
+
+def incremental_merge(target: DataFrame, delta: DataFrame, keys) -> DataFrame:
+    """Replace target rows whose key is in ``delta`` whole and insert the rest (no recency test)."""
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    return target.join(delta.select(*keys), keys, "left_anti").select(*target.columns).unionByName(delta)
+
+
+def incremental_append(target: DataFrame, delta: DataFrame, keys) -> DataFrame:
+    """Rows of ``delta`` whose key the target lacks: what an append-only table may add.
+
+    Appending the result twice adds nothing the second time, so a rerun with a
+    lookback never repeats a row.
+    """
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    return delta.join(target.select(*keys), keys, "left_anti").select(*delta.columns)
+
+
+def evolve_columns(target: DataFrame, delta: DataFrame, key, mode: str = "append_new_columns") -> DataFrame:
+    """Merge a delta whose schema may carry new columns into a target.
+
+    ``append_new_columns`` keeps every target column and adds the delta's new
+    ones (NULL in untouched rows); ``sync_all_columns`` also drops target
+    columns the delta no longer has. Matching keys are replaced whole.
+    """
+    keys = [key] if isinstance(key, str) else list(key)
+    kept = target.join(delta.select(*keys), keys, "left_anti").select(*target.columns)
+    merged = kept.unionByName(delta, allowMissingColumns=True)
+    if mode == "sync_all_columns":
+        merged = merged.select(*delta.columns)
+    return merged

@@ -18,6 +18,7 @@ from riverbed.operators.payloads import get_path
 from riverbed.plans.customers import customer_scd2_merge, duplicate_current_versions_from
 from riverbed.plans.orders import chosen_documents, order_documents, stage_orders_from
 from riverbed.sources.sinks import quarantine_dirty, write_table
+from riverbed.sources.sinks import publish as write_and_read
 from riverbed.sources.tables import read_table
 
 #: Charge statuses the payment processor may report.
@@ -41,8 +42,10 @@ def charge_quality_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rule_failure_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Passes and failures of each charge rule in one pass."""
-    return q.rule_failure_counts(read_table(spark, data_dir, "charges"), charge_rules())
+    """Passes and failures of each charge rule in one pass, appended to the quality results table."""
+    counts = q.rule_failure_counts(read_table(spark, data_dir, "charges"), charge_rules())
+    return write_and_read(counts.withColumn("checked_at", F.current_timestamp()), "quality_results") \
+        .drop("checked_at")
 
 
 def order_rule_split(spark: SparkSession, data_dir: str, as_of: dt.date = dt.date(2026, 1, 1)) -> DataFrame:

@@ -20,6 +20,9 @@ from riverbed.functions.timing import ts_lit, date_key, date_of_key
 from riverbed.operators.merges import latest_per_key
 from riverbed.operators.payloads import get_path
 from riverbed.plans.orders import chosen_documents, order_documents, stage_orders_from
+from riverbed.operators.quality import check_not_null, check_unique
+from riverbed.sources.sinks import overwrite_partitions, publish
+from riverbed.session import new_run_folder
 from riverbed.sources.tables import read_table
 
 #: Segment thresholds on lifetime spend (USD).
@@ -143,9 +146,22 @@ def dim_customer_from(value: DataFrame) -> DataFrame:
     return filled.unionByName(unknown)
 
 
+class DataTestError(AssertionError):
+    """A data test with error severity failed."""
+
+
+def require_key(df: DataFrame, column: str) -> None:
+    """Unique and not-null tests on a key; raise when either finds rows."""
+    bad = check_unique(df, column).unionByName(check_not_null(df, column))
+    if not bad.isEmpty():
+        raise DataTestError(f"{column} is not a unique, non-null key")
+
+
 def dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customer dimension with the shared unknown member."""
-    return dim_customer_from(customer_value(spark, data_dir))
+    """Customer dimension with the shared unknown member, written and key-tested."""
+    dim = publish(dim_customer_from(customer_value(spark, data_dir)), "dim_customer")
+    require_key(dim, "customer_sk")
+    return dim
 
 
 def known_customer_key(staged_orders: DataFrame, feed: DataFrame) -> DataFrame:
@@ -189,9 +205,9 @@ def fact_orders_from(staged_orders: DataFrame, feed: DataFrame) -> DataFrame:
 
 
 def fact_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accumulating order fact: date key, customer key, latest status and total."""
+    """Accumulating order fact: date key, customer key, latest status and total; written."""
     staged = stage_orders_from(order_documents(read_table(spark, data_dir, "order_payloads")))
-    return fact_orders_from(staged, read_table(spark, data_dir, "customer_feed"))
+    return publish(fact_orders_from(staged, read_table(spark, data_dir, "customer_feed")), "fact_orders")
 
 
 def fact_sales_from(staged_orders: DataFrame, feed: DataFrame, keep_load_time: bool = False) -> DataFrame:
@@ -209,9 +225,10 @@ def fact_sales_from(staged_orders: DataFrame, feed: DataFrame, keep_load_time: b
 
 
 def fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sales fact at order grain: date key, customer key, net revenue and tax."""
+    """Sales fact at order grain: date key, customer key, net revenue and tax; written clustered by date."""
     staged = stage_orders_from(order_documents(read_table(spark, data_dir, "order_payloads")))
-    return fact_sales_from(staged, read_table(spark, data_dir, "customer_feed"))
+    sales = fact_sales_from(staged, read_table(spark, data_dir, "customer_feed"))
+    return publish(sales, "fact_sales", cluster_by=["date_sk"])
 
 
 def fact_sales_lines_from(docs: DataFrame) -> DataFrame:
@@ -233,8 +250,9 @@ def fact_sales_lines_from(docs: DataFrame) -> DataFrame:
 
 
 def fact_sales_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sales fact at line grain: quantity times unit price less discount."""
-    return fact_sales_lines_from(order_documents(read_table(spark, data_dir, "order_payloads")))
+    """Sales fact at line grain: quantity times unit price less discount; written."""
+    lines = fact_sales_lines_from(order_documents(read_table(spark, data_dir, "order_payloads")))
+    return publish(lines, "fact_sales_lines")
 
 
 def fact_inventory_from(levels: DataFrame) -> DataFrame:
@@ -251,8 +269,11 @@ def fact_inventory_from(levels: DataFrame) -> DataFrame:
 
 
 def fact_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Periodic inventory snapshot fact per SKU, warehouse and snapshot day."""
-    return fact_inventory_from(read_table(spark, data_dir, "stock_levels"))
+    """Periodic inventory snapshot fact per SKU, warehouse and day; replaces only the loaded days."""
+    fact = fact_inventory_from(read_table(spark, data_dir, "stock_levels"))
+    path = new_run_folder(spark, "fact_inventory")
+    overwrite_partitions(fact.repartition("snapshot_date"), path, ["snapshot_date"])
+    return spark.read.parquet(path).select(*fact.columns)
 
 
 def dim_product_from(levels: DataFrame) -> DataFrame:
@@ -278,8 +299,8 @@ def dim_product_from(levels: DataFrame) -> DataFrame:
 
 
 def dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Product dimension from inventory, plus the unknown member."""
-    return dim_product_from(read_table(spark, data_dir, "stock_levels"))
+    """Product dimension from inventory, plus the unknown member; written."""
+    return publish(dim_product_from(read_table(spark, data_dir, "stock_levels")), "dim_product")
 
 
 # --------------------------------------------------------------------------- summaries
@@ -300,11 +321,18 @@ def daily_revenue_by_segment_from(sales: DataFrame, dim: DataFrame) -> DataFrame
 
 
 def daily_revenue_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nightly gold summary: daily net revenue and orders by customer segment."""
+    """Nightly gold summary: daily net revenue and orders by customer segment.
+
+    The customer dimension and the sales fact are written first and the
+    summary reads them; the revenue reconciliation test must pass before the
+    summary is returned.
+    """
     feed = read_table(spark, data_dir, "customer_feed")
     staged = stage_orders_from(order_documents(read_table(spark, data_dir, "order_payloads")))
-    dim = dim_customer_from(customer_value_from(feed, staged))
-    sales = fact_sales_from(staged, feed)
+    dim = publish(dim_customer_from(customer_value_from(feed, staged)), "dim_customer")
+    sales = publish(fact_sales_from(staged, feed), "fact_sales", cluster_by=["date_sk"])
+    if not reconcile_revenue_from(staged, sales).isEmpty():
+        raise DataTestError("staged order totals and the sales fact disagree")
     return daily_revenue_by_segment_from(sales, dim)
 
 

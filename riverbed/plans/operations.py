@@ -16,7 +16,9 @@ from pyspark.sql.window import Window
 from riverbed.functions.timing import boundary_diff, seconds_between, ts_lit, whole_seconds_between
 from riverbed.operators import quality as q
 from riverbed.operators.governance import filter_by_entitlement, mask_table, publish_columns
+from riverbed.operators.merges import incremental_merge
 from riverbed.plans.customers import late_arriving_customers
+from riverbed.sources.sinks import publish
 from riverbed.sources.tables import read_table
 
 AS_OF = dt.datetime(2025, 12, 31, 12, 0, 0)
@@ -174,8 +176,9 @@ def sla_alerts(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF) -
     open_alerts = read_table(spark, data_dir, "alerts").filter(
         (F.col("alert_type") == "SLA_BREACH") & ~F.col("is_resolved") & F.col("pipeline_id").isNotNull())
     new = breached.join(open_alerts.select("pipeline_id"), "pipeline_id", "left_anti")
-    return new.select("pipeline_id", F.lit("SLA_BREACH").alias("alert_type"),
-                      F.lit("CRITICAL").alias("severity"), ts_lit(as_of).alias("created_at"))
+    raised = new.select("pipeline_id", F.lit("SLA_BREACH").alias("alert_type"),
+                        F.lit("CRITICAL").alias("severity"), ts_lit(as_of).alias("created_at"))
+    return publish(raised, "new_alerts")
 
 
 def ghost_alerts(spark: SparkSession, data_dir: str, limit: int = 500) -> DataFrame:
@@ -188,7 +191,7 @@ def ghost_alerts(spark: SparkSession, data_dir: str, limit: int = 500) -> DataFr
         F.lit("HIGH").alias("severity"), "ghosts")
     open_alerts = read_table(spark, data_dir, "alerts").filter(
         (F.col("alert_type") == "GHOST_THRESHOLD") & ~F.col("is_resolved"))
-    return candidate.join(open_alerts.select("pipeline_id"), "pipeline_id", "left_anti")
+    return publish(candidate.join(open_alerts.select("pipeline_id"), "pipeline_id", "left_anti"), "new_alerts")
 
 
 def pending_alerts(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
@@ -211,8 +214,10 @@ def daily_batch_rollup(spark: SparkSession, data_dir: str, as_of: dt.datetime =
         *[F.sum(F.coalesce(c, F.lit(0))).cast("bigint").alias(c)
           for c in ("rows_extracted", "rows_inserted", "rows_updated")],
         F.avg(secs).cast("double").alias("mean_seconds"))
-    return agg.select(F.lit(day).alias("day"), "pipeline_id", "runs", "failures", "rows_extracted",
-                      "rows_inserted", "rows_updated", "mean_seconds")
+    rollup = agg.select(F.lit(day).alias("day"), "pipeline_id", "runs", "failures", "rows_extracted",
+                        "rows_inserted", "rows_updated", "mean_seconds")
+    metrics = spark.createDataFrame([], rollup.schema)
+    return publish(incremental_merge(metrics, rollup, ["day", "pipeline_id"]), "daily_batch_metrics")
 
 
 def failed_batches(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
@@ -267,8 +272,7 @@ def slo_attainment(spark: SparkSession, data_dir: str) -> DataFrame:
     runs = read_table(spark, data_dir, "batch_runs").agg(
         F.count_if(F.col("status").isin("COMPLETED", "REPLAYED")).alias("ok"),
         F.count_if(F.col("status").isin("COMPLETED", "REPLAYED", "FAILED")).alias("done"),
-        F.count_if(whole_seconds_between("execution_start_time", "execution_end_time") > 3600)
-         .alias("long_runs"))
+        F.count_if(seconds_between("execution_start_time", "execution_end_time") > 3600).alias("long_runs"))
     p95 = read_table(spark, data_dir, "query_log").filter(F.col("execution_status") == "SUCCESS") \
         .agg(F.expr("percentile_disc(0.95) WITHIN GROUP (ORDER BY total_elapsed_time)")).scalar()
     on_time = read_table(spark, data_dir, "file_loads").filter(F.col("last_load_time").isNotNull()).agg(

@@ -164,7 +164,7 @@ SLO_ATTAINMENT = """
 WITH r AS (
   SELECT 100.0 * count(*) FILTER (WHERE status IN ('COMPLETED', 'REPLAYED'))
                / count(*) FILTER (WHERE status IN ('COMPLETED', 'REPLAYED', 'FAILED')) AS success_rate,
-         count(*) FILTER (WHERE trunc((epoch_us(execution_end_time) - epoch_us(execution_start_time)) / 1e6) > 3600)
+         count(*) FILTER (WHERE epoch_us(execution_end_time) - epoch_us(execution_start_time) > 3600000000)
            AS long_runs
   FROM batch_runs),
 q AS (SELECT quantile_disc(total_elapsed_time, 0.95) AS p95 FROM query_log WHERE execution_status = 'SUCCESS'),

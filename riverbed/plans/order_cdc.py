@@ -301,9 +301,9 @@ def watermark_incremental_read(spark: SparkSession, data_dir: str,
     with_high = read.withColumn("high", F.col("max_read"))
     low = F.coalesce(last_high, epoch)
     out = with_high.withColumn("low_watermark", low)
-    return out.select("run_at", "low_watermark",
-                      F.coalesce("max_read", "low_watermark").alias("high_watermark"),
-                      "rows_read", "status")
+    ledger = out.select("run_at", "low_watermark", F.coalesce("max_read", "low_watermark").alias("high_watermark"),
+                        "rows_read", "status")
+    return spark.read.parquet(_write(ledger, spark, "watermark_ledger")).select(*ledger.columns)
 
 
 def replay_quarantine_from(target: DataFrame, dlq: DataFrame):

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from riverbed.operators.merges import latest_per_key
 from riverbed.operators.payloads import get_path, split_documents
+from riverbed.sources.sinks import write_table
 from riverbed.sources.tables import read_table, spread
 
 LINEAGE = ["file_name", "file_row_number", "ingestion_timestamp"]
@@ -114,8 +115,8 @@ def order_fields_versioned(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Version 2 documents carry the customer as an object; they read
     ``customer.id`` and ``customer.email`` where version 1 reads
-    ``customer_id``. Rows where a present value failed to convert are also
-    written apart by :func:`versioned_conversion_failures`.
+    ``customer_id``. Documents where a present value failed to convert are
+    written to the workspace quarantine as well.
     """
     from riverbed.operators.payloads import extract_versioned
 
@@ -132,7 +133,20 @@ def order_fields_versioned(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     overrides = {2: {"customer_id": ("customer.id", "bigint"),
                      "customer_email": ("customer.email", "string")}}
-    out = extract_versioned(docs.withColumn("schema_version", version), "doc",
-                            F.col("schema_version"), base, overrides)
-    return out.select("order_id", "schema_version", "customer_id", "customer_email", "status",
-                      "store_id", "total_amount", "updated_at")
+    docs = docs.withColumn("schema_version", version)
+    raw_base = {f"_raw_{k}": (path, "variant") for k, (path, _) in base.items()}
+    raw_over = {v: {f"_raw_{k}": (path, "variant") for k, (path, _) in o.items()} for v, o in overrides.items()}
+    typed = extract_versioned(docs, "doc", F.col("schema_version"), base, overrides)
+    both = extract_versioned(typed, "doc", F.col("schema_version"), raw_base, raw_over)
+    names = list(dict.fromkeys([*base, *[k for o in overrides.values() for k in o]]))
+    failed = F.lit(False)
+    for k in names:
+        raw = F.col(f"_raw_{k}")
+        failed = failed | (raw.isNotNull() & ~F.is_variant_null(raw) & F.col(k).isNull())
+    flagged = both.withColumn("_failed", failed)
+    cols = ["order_id", "schema_version", "customer_id", "customer_email", "status", "store_id", "total_amount",
+            "updated_at"]
+    write_table(flagged.filter("_failed").select("raw_payload", "file_name", "file_row_number",
+                                                 "ingestion_timestamp", F.lit("FAILED_CONVERSION").alias("reason")),
+                "orders_conversion_quarantine")
+    return flagged.select(*cols)

@@ -15,7 +15,8 @@ from pyspark.sql.window import Window
 from riverbed.functions.keys import HASH_TS_FORMAT
 from riverbed.operators.lookups import (apply_fallback, checked_broadcast, lookup_small,
                                         resolve_hierarchy, resolve_surrogate_key, temporal_join)
-from riverbed.operators.merges import change_feed, merge_scd1, snapshot_by_check
+from riverbed.operators.merges import change_feed, incremental_append, merge_scd1, snapshot_by_check
+from riverbed.sources.sinks import publish
 from riverbed.plans.marts import latest_customers, stage_payments_from
 from riverbed.plans.orders import order_documents, stage_orders_from
 from riverbed.sources.tables import read_table
@@ -157,6 +158,8 @@ def customer_segment_trail(spark: SparkSession, data_dir: str, vip: int = 1000,
         return F.when(v >= vip, "VIP").when(v >= active, "Active").otherwise("Occasional")
 
     now, before = segment(F.col("running")), segment(F.col("running") - F.col("amount"))
-    changes = steps.filter(F.col("first_step") | (now != before))
-    return changes.select("customer_id", now.alias("customer_segment"),
-                          F.col("created_at_utc").alias("changed_at"))
+    changes = steps.filter(F.col("first_step") | (now != before)).select(
+        "customer_id", now.alias("customer_segment"), F.col("created_at_utc").alias("changed_at"))
+    trail = spark.createDataFrame([], changes.schema)
+    return publish(incremental_append(trail, changes, ["customer_id", "changed_at", "customer_segment"]),
+                   "customer_segment_trail")

@@ -75,3 +75,24 @@ def write_clustered(df: DataFrame, path: str, keys: Sequence[str], partition_by:
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+
+
+def publish(df: DataFrame, name: str, partition_by: Sequence[str] = (), cluster_by: Sequence[str] = ()) -> DataFrame:
+    """Write a built table to a fresh workspace folder and return it as written.
+
+    ``partition_by`` makes folders (pruned by filters at planning);
+    ``cluster_by`` range-sorts rows so file statistics are tight.
+    """
+    path = new_run_folder(df.sparkSession, name)
+    if cluster_by:
+        write_clustered(df, path, cluster_by, partition_by=partition_by)
+    elif partition_by:
+        df.repartition(*partition_by).write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
+    else:
+        df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path).select(*df.columns)
+
+
+def append_rows(df: DataFrame, path: str) -> None:
+    """Append rows to a table folder (created on first use)."""
+    df.write.mode("append").parquet(path)

@@ -19,6 +19,8 @@ from conftest import assert_matches_sql, data_root
 
 def _is_query(fn) -> bool:
     """A query takes (spark, data_dir) and nothing else without a default."""
+    if not inspect.isfunction(fn):
+        return False
     params = list(inspect.signature(fn).parameters.values())
     required = [p for p in params if p.default is inspect.Parameter.empty]
     return [p.name for p in params[:2]] == ["spark", "data_dir"] and len(required) == 2
