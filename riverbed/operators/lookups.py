@@ -87,6 +87,20 @@ def resolve_surrogate_key(facts: DataFrame, dim: DataFrame, fact_key: Column, ke
              .drop("_end", dim_key, start, end))
 
 
+def resolve_business_key(facts: DataFrame, ref: DataFrame, fact_key: Column, key_name: str, ref_key: str,
+                         value: str, t: str, start: str, end: str, default: str = "UNMAPPED") -> DataFrame:
+    """Business value of the reference version valid at ``t``.
+
+    A miss, or a match whose value is NULL, gives ``default`` and
+    ``<value>_warning`` = ``MISSING_BUSINESS_KEY_<key>``.
+    """
+    j = _range_join(facts, ref.select(ref_key, value, start, end), fact_key, ref_key, t, start, end)
+    return (j.withColumn(f"{value}_warning", F.when(F.col(value).isNull(),
+                                                     F.lit(f"MISSING_BUSINESS_KEY_{key_name}")))
+             .withColumn(value, F.coalesce(F.col(value), F.lit(default)))
+             .drop("_end", ref_key, start, end))
+
+
 def apply_fallback(df: DataFrame, column: str, default, warn: bool = True,
                    warning: str | None = None) -> DataFrame:
     """Fill NULL lookups with ``default``; warn only where the value was NULL."""

@@ -365,3 +365,47 @@ def evolve_columns(target: DataFrame, delta: DataFrame, key, mode: str = "append
     if mode == "sync_all_columns":
         merged = merged.select(*delta.columns)
     return merged
+
+
+def newer_than_target(source: DataFrame, target: DataFrame, ts: str, target_ts: str | None = None) -> DataFrame:
+    """Source rows strictly after the target's greatest time (after 1900-01-01 when it is empty).
+
+    The bound is a scalar subquery over the target, so only the target's one
+    column is read and the filter reaches the source scan.
+    """
+    floor = F.to_timestamp(F.lit("1900-01-01 00:00:00"))
+    bound = F.coalesce(target.agg(F.max(target_ts or ts)).scalar(), floor)
+    return source.filter(F.col(ts) > bound)
+
+
+def lookback_filter(source: DataFrame, target: DataFrame, ts: str, hours: int = 72,
+                    target_ts: str | None = None) -> DataFrame:
+    """Source rows at or after the target's greatest time less ``hours``; every row when it is empty."""
+    bound = target.agg(F.max(target_ts or ts) - F.expr(f"INTERVAL {hours} HOURS")).scalar()
+    return source.filter(bound.isNull() | (F.col(ts) >= bound))
+
+
+def changed_rows(current: DataFrame, incoming: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+    """Incoming rows whose delimited hash of ``columns`` differs from the current row, or that are new.
+
+    Returns the incoming rows with ``hash_diff`` and ``is_new``.
+    """
+    from riverbed.functions.keys import hash_diff
+
+    cur = current.select(F.col(key).alias("_k"), hash_diff(*columns).alias("_cur"))
+    inc = incoming.withColumn("hash_diff", hash_diff(*columns))
+    j = inc.join(cur, inc[key] == cur["_k"], "left")
+    return (j.filter(F.col("_cur").isNull() | (F.col("_cur") != F.col("hash_diff")))
+             .withColumn("is_new", F.col("_cur").isNull()).drop("_k", "_cur"))
+
+
+def snapshot_by_timestamp(source: DataFrame, key: str, ts: str, order: Sequence[Column] = ()) -> DataFrame:
+    """Versions from a change source by timestamp: each distinct ``ts`` of a key opens one version.
+
+    Among rows sharing (key, ts) the greatest by ``order`` wins. A version is
+    valid from its ``ts`` to the next version's (NULL for the open one), so a
+    key's versions abut with no gap or overlap and exact repeats add nothing.
+    """
+    points = latest_per_key(source, [key, ts], list(order)) if order else source.dropDuplicates([key, ts])
+    w = Window.partitionBy(key).orderBy(ts)
+    return points.withColumn("valid_from", F.col(ts)).withColumn("valid_to", F.lead(ts).over(w))

@@ -16,7 +16,8 @@ from pyspark.sql.window import Window
 
 from riverbed.functions.keys import HASH_TS_FORMAT, hash_diff, md5_text, unknown_member_key
 from riverbed.functions.timing import EPOCH, ts_lit
-from riverbed.operators.merges import apply_deletes, latest_per_key, scd2_fold
+from riverbed.operators.merges import (apply_deletes, changed_rows, latest_per_key, scd2_fold,
+                                       snapshot_by_timestamp)
 from riverbed.plans.marts import PROFILE_TIEBREAK, latest_customers
 from riverbed.plans.order_cdc import merge_records
 from riverbed.plans.orders import order_documents
@@ -206,27 +207,21 @@ def apply_customer_deletes(spark: SparkSession, data_dir: str, hard: bool = Fals
 def customer_snapshot_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Timestamp snapshot: each distinct update time of a customer opens a version."""
     feed = read_table(spark, data_dir, "customer_feed")
-    points = latest_per_key(feed, ["customer_id", "updated_at"],
-                            [F.col("ingestion_timestamp"), F.col("email"), *[F.col(c) for c in PROFILE_TIEBREAK]])
-    w = Window.partitionBy("customer_id").orderBy("updated_at")
-    return points.select("customer_id", F.col("updated_at").alias("valid_from"),
-                         F.lead("updated_at").over(w).alias("valid_to"),
-                         "first_name", "last_name", "email", "region", "accepts_marketing")
+    versions = snapshot_by_timestamp(feed, "customer_id", "updated_at",
+                                     [F.col("ingestion_timestamp"), F.col("email"),
+                                      *[F.col(c) for c in PROFILE_TIEBREAK]])
+    return versions.select("customer_id", "valid_from", "valid_to", "first_name", "last_name", "email",
+                           "region", "accepts_marketing")
 
 
 def changed_customer_rows(spark: SparkSession, data_dir: str,
                           cut: dt.datetime = dt.datetime(2025, 10, 1)) -> DataFrame:
     """Incoming profiles whose delimited hash differs from the current one, or that are new."""
     feed = read_table(spark, data_dir, "customer_feed")
-    cols = ["first_name", "last_name", "email", "region"]
     before = F.col("ingestion_timestamp") < ts_lit(cut)
-    current = latest_customers(feed.filter(before)).select(
-        "customer_id", hash_diff(*cols).alias("_cur"))
-    incoming = latest_customers(feed.filter(~before)).select(
-        "customer_id", hash_diff(*cols).alias("hash_diff"))
-    j = incoming.join(current, "customer_id", "left")
-    return (j.filter(F.col("_cur").isNull() | (F.col("_cur") != F.col("hash_diff")))
-             .select("customer_id", "hash_diff", F.col("_cur").isNull().alias("is_new")))
+    out = changed_rows(latest_customers(feed.filter(before)), latest_customers(feed.filter(~before)),
+                       "customer_id", ["first_name", "last_name", "email", "region"])
+    return out.select("customer_id", "hash_diff", "is_new")
 
 
 def customer_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:

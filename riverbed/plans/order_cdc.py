@@ -155,12 +155,38 @@ def restore_orders_as_of(spark: SparkSession, data_dir: str,
     return rebuild_from(order_documents(payloads))
 
 
+class RecoveryRefused(RuntimeError):
+    """A recovery was asked for a pipeline that is unknown, inactive or has no watermark."""
+
+
+def check_recoverable(ledger: DataFrame, pipeline: str) -> None:
+    """Refuse a pipeline with no ledger rows (unregistered) or no committed watermark.
+
+    Every pipeline in the ledger counts as registered and active.
+    """
+    runs = ledger.filter(F.col("pipeline_id") == pipeline)
+    if runs.isEmpty():
+        raise RecoveryRefused(f"pipeline {pipeline} is not registered")
+    committed = runs.filter(F.col("status").isin("COMPLETED", "REPLAYED") & F.col("high_watermark").isNotNull())
+    if committed.isEmpty():
+        raise RecoveryRefused(f"pipeline {pipeline} has no committed watermark")
+
+
 def reprocess_from_watermark(spark: SparkSession, data_dir: str,
-                             t: dt.datetime = dt.datetime(2025, 11, 1)) -> DataFrame:
+                             t: dt.datetime = dt.datetime(2025, 11, 1),
+                             pipeline: str = "orders_cdc_s000") -> DataFrame:
     """Roll the order pipeline back to ``t`` and merge every row loaded after it again.
 
-    The merge is idempotent, so the result equals the table before the rollback.
+    Refuses an unregistered pipeline or one without a watermark, and logs the
+    rollback to the recovery log. The merge is idempotent, so the result
+    equals the table before the rollback.
     """
+    check_recoverable(read_table(spark, data_dir, "batch_runs"), pipeline)
+    log = spark.createDataFrame([(pipeline, "ROLLBACK_WATERMARK", t.strftime("%Y-%m-%d %H:%M:%S"))],
+                                "pipeline_id string, action string, reset_to string") \
+        .select("pipeline_id", "action", F.to_timestamp("reset_to").alias("reset_to"),
+                F.current_timestamp().alias("logged_at"))
+    _write(log, spark, "recovery_log")
     docs = order_documents(read_table(spark, data_dir, "order_payloads"))
     state = rebuild_from(docs)
     since = merge_records(docs).filter(F.col("ingestion_timestamp") > ts_lit(t))

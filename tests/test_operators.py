@@ -161,3 +161,33 @@ def test_payload_json_round_trip(spark):
     df = spark.createDataFrame([(f"[{text},{text}]",)], "t string")
     docs = split_documents(df, "t").select(F.to_json("doc").alias("j")).collect()
     assert [json.loads(r.j) for r in docs] == [json.loads(text)] * 2
+
+
+def test_incremental_filters_and_business_keys(spark):
+    from riverbed.operators.merges import lookback_filter, newer_than_target
+    from riverbed.operators.lookups import resolve_business_key
+
+    src = spark.createDataFrame([(1, T(2025, 1, 1)), (2, T(2025, 1, 3)), (3, T(2025, 1, 5))], "id int, ts timestamp")
+    tgt = spark.createDataFrame([(9, T(2025, 1, 3))], "id int, ts timestamp")
+    empty = spark.createDataFrame([], "id int, ts timestamp")
+    assert [r.id for r in newer_than_target(src, tgt, "ts").collect()] == [3]
+    assert newer_than_target(src, empty, "ts").count() == 3
+    assert sorted(r.id for r in lookback_filter(src, tgt, "ts", hours=24).collect()) == [2, 3]
+    assert lookback_filter(src, empty, "ts").count() == 3
+    ref = spark.createDataFrame([(1, "CA", T(2025, 1, 1), None), (2, None, T(2025, 1, 1), None)],
+                                "k int, name string, vf timestamp, vt timestamp")
+    facts = spark.createDataFrame([(1, 1, T(2025, 2, 1)), (2, 2, T(2025, 2, 1)), (3, 5, T(2025, 2, 1))],
+                                  "id int, fk int, t timestamp")
+    out = sorted(resolve_business_key(facts, ref, F.col("fk"), "fk", "k", "name", "t", "vf", "vt")
+                 .select("id", "name", "name_warning").collect())
+    assert out == [(1, "CA", None), (2, "UNMAPPED", "MISSING_BUSINESS_KEY_fk"), (3, "UNMAPPED", "MISSING_BUSINESS_KEY_fk")]
+
+
+def test_recovery_refuses_unknown_pipeline(spark):
+    from riverbed.plans.order_cdc import RecoveryRefused, check_recoverable
+
+    ledger = spark.createDataFrame([("p", "FAILED", None)], "pipeline_id string, status string, high_watermark timestamp")
+    with pytest.raises(RecoveryRefused):
+        check_recoverable(ledger, "missing")
+    with pytest.raises(RecoveryRefused):
+        check_recoverable(ledger, "p")
