@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riverbed.functions.timing import ts_lit
+from riverbed.operators.lookups import checked_broadcast
 
 #: Roles that always see unmasked values and every row.
 EXEMPT_ROLES = ["DATA_STEWARD", "ACCOUNTADMIN"]
@@ -71,7 +72,7 @@ def filter_by_entitlement(df: DataFrame, region: str, grants: DataFrame, role: s
         return df
     mine = grants.filter(F.col("role_name") == role).select(F.col("region_name").alias("_g")).distinct()
     cond = (F.col("_g") == F.lit("ALL")) | (F.col(region) == F.col("_g"))
-    return df.join(F.broadcast(mine), cond, "left_semi")
+    return df.join(checked_broadcast(mine), cond, "left_semi")
 
 
 def publish_columns(df: DataFrame, exclude: Sequence[str], run_id: str, revision: str | None,

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from riverbed.functions.text import EMAIL_PATTERN, safe_int
 from riverbed.operators import quality as q
+from riverbed.operators.lookups import checked_broadcast
 from riverbed.operators.payloads import get_path
 from riverbed.plans.customers import customer_scd2_merge, duplicate_current_versions_from
 from riverbed.plans.orders import chosen_documents, order_documents, stage_orders_from
@@ -200,7 +201,7 @@ def quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     charges = read_table(spark, data_dir, "charges")
     methods = read_table(spark, data_dir, "payment_methods").select(
         F.col("payment_method_code").alias("_code"), F.lit(True).alias("_mapped"))
-    j = charges.join(F.broadcast(methods), charges["payment_method_code"] == F.col("_code"), "left")
+    j = charges.join(checked_broadcast(methods), charges["payment_method_code"] == F.col("_code"), "left")
     cols = charges.columns
     null_cells = sum((F.col(c).isNull().cast("int") for c in cols), F.lit(0))
     agg = j.agg(F.count(F.lit(1)).alias("rows"), F.sum(null_cells).alias("nulls"),

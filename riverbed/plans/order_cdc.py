@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from riverbed.functions.timing import ts_lit
 from pyspark.sql.window import Window
 
+from riverbed.operators.lookups import checked_broadcast
 from riverbed.operators.merges import first_per_key, merge_latest
 from riverbed.plans.orders import order_documents
 from riverbed.session import new_run_folder
@@ -276,7 +277,7 @@ def replay_failed_batches(spark: SparkSession, data_dir: str) -> DataFrame:
                  .select("batch_id", "pipeline_id", F.lit("REPLAYED").alias("status"),
                          F.coalesce("records", F.lit(0)).cast("bigint").alias("records")))
     loads = counted.select("ingestion_timestamp").distinct()
-    replayed = records.join(F.broadcast(loads), "ingestion_timestamp", "left_semi")
+    replayed = records.join(checked_broadcast(loads), "ingestion_timestamp", "left_semi")
     state = rebuild_from(docs)
     _write(merge_batch(state, replayed).select(*CURATED_COLUMNS), spark, "curated_orders_replayed")
     marked = ledger.join(batches.select("batch_id", F.lit(True).alias("_hit")), "batch_id", "left") \

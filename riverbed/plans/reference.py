@@ -70,10 +70,11 @@ def location_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     locations = read_table(spark, data_dir, "locations")
     times = locations.select("extracted_at").distinct()
     ords = times.withColumn("ord", F.row_number().over(Window.orderBy("extracted_at")))
-    loc = locations.join(F.broadcast(ords), "extracted_at")
+    ords = checked_broadcast(ords)
+    loc = locations.join(ords, "extracted_at")
     before = loc.withColumn("ord", F.col("ord") + 1)
     feed = change_feed(before, loc, ["location_id", "ord"], LOCATION_ATTRS)
-    dated = feed.join(F.broadcast(ords), "ord", "inner")
+    dated = feed.join(ords, "ord", "inner")
     return dated.select("location_id", "extracted_at", "action", "is_update", "location_name",
                         "store_manager_id", "region", "is_open")
 
