@@ -14,7 +14,7 @@ import pkgutil
 import pytest
 
 import riverbed.plans as plans
-from conftest import assert_matches_sql, data_root
+from tests.conftest import assert_matches_sql, data_root
 
 
 def _is_query(fn) -> bool:
