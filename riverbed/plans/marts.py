@@ -323,12 +323,14 @@ def daily_revenue_by_segment_from(sales: DataFrame, dim: DataFrame) -> DataFrame
 def daily_revenue_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nightly gold summary: daily net revenue and orders by customer segment.
 
-    The customer dimension and the sales fact are written first and the
-    summary reads them; the revenue reconciliation test must pass before the
-    summary is returned.
+    Staged orders, the customer dimension and the sales fact are written
+    first and the summary reads them; the revenue reconciliation test must
+    pass before the summary is returned.
     """
     feed = read_table(spark, data_dir, "customer_feed")
-    staged = stage_orders_from(order_documents(read_table(spark, data_dir, "order_payloads")))
+    # Staged orders feed three tables and the test; they are written once and read back.
+    staged = publish(stage_orders_from(order_documents(read_table(spark, data_dir, "order_payloads"))),
+                     "stage_orders")
     dim = publish(dim_customer_from(customer_value_from(feed, staged)), "dim_customer")
     sales = publish(fact_sales_from(staged, feed), "fact_sales", cluster_by=["date_sk"])
     if not reconcile_revenue_from(staged, sales).isEmpty():
