@@ -11,7 +11,6 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from riverbed.functions.timing import boundary_diff, seconds_between, ts_lit, whole_seconds_between
 from riverbed.operators import quality as q

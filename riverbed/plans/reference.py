@@ -17,7 +17,7 @@ from riverbed.operators.lookups import (apply_fallback, checked_broadcast, looku
                                         resolve_hierarchy, resolve_surrogate_key, temporal_join)
 from riverbed.operators.merges import change_feed, incremental_append, merge_scd1, snapshot_by_check
 from riverbed.sources.sinks import publish
-from riverbed.plans.marts import latest_customers, stage_payments_from
+from riverbed.plans.marts import stage_payments_from
 from riverbed.plans.orders import order_documents, stage_orders_from
 from riverbed.sources.tables import read_table
 
@@ -135,7 +135,7 @@ def customer_segment_trail(spark: SparkSession, data_dir: str, vip: int = 1000,
     """
     feed = read_table(spark, data_dir, "customer_feed")
     staged = stage_orders_from(order_documents(read_table(spark, data_dir, "order_payloads")))
-    known = latest_customers(feed).select(F.col("customer_id").cast("string").alias("customer_id"))
+    known = feed.select(F.col("customer_id").cast("string").alias("customer_id")).distinct()
     orders = (staged.filter(F.col("order_status") != "cancelled")
               .join(known, "customer_id", "left_semi")
               .select("customer_id", "order_id", "created_at_utc",
