@@ -55,3 +55,57 @@ def read_latest(spark: SparkSession, root: str, empty: DataFrame) -> DataFrame:
     """The newest version of the table, or ``empty`` before the first batch."""
     e = latest_epoch(spark, root)
     return empty if e is None else read_version(spark, root, e)
+
+
+#: Hash buckets a merge-state table is split into.
+STATE_BUCKETS = 64
+
+
+def bucket_of(key_col, buckets: int = STATE_BUCKETS):
+    """Stable bucket number of a key (``xxhash64`` modulo the bucket count)."""
+    from pyspark.sql import functions as F
+
+    return F.pmod(F.xxhash64(F.col(key_col) if isinstance(key_col, str) else key_col), F.lit(buckets))
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a staging folder this job created in the same run."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+
+
+def read_buckets(spark: SparkSession, root: str, buckets: list[int], empty: DataFrame) -> DataFrame:
+    """The rows of the given buckets of a bucketed table (folder pruning), or ``empty`` before any write."""
+    from pyspark.sql import functions as F
+
+    if not path_exists(spark, root):
+        return empty
+    table = spark.read.schema(empty.schema).parquet(root)
+    return table.filter(F.col("bucket").isin(buckets)).select(*empty.columns)
+
+
+def replace_buckets(spark: SparkSession, next_rows: DataFrame, root: str, staging: str) -> None:
+    """Replace only the buckets present in ``next_rows``.
+
+    The rows are first written to ``staging`` (this batch's own folder), then
+    copied over the table with dynamic partition overwrite, so only those
+    bucket folders change; the staging folder is removed afterwards. If a
+    failure leaves some buckets replaced and others not, re-running the batch
+    converges, because the merges that produce ``next_rows`` are idempotent.
+    """
+    next_rows.write.mode("overwrite").partitionBy("bucket").parquet(staging)
+    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        staged = spark.read.schema(next_rows.schema).parquet(staging)
+        staged.select(*next_rows.columns).write.mode("overwrite").partitionBy("bucket").parquet(root)
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    remove_own_folder(spark, staging)
