@@ -56,15 +56,8 @@ def test_matches_reference_sql(spark, sf_dir, query, sql):
     assert_matches_sql(query(spark, sf_dir), sql, sf_dir)
 
 
-#: Queries also checked on the small tables with nulls, repeated rows and repeated keys.
-ODD = ["stage_orders", "customer_value", "fact_sales", "daily_revenue_by_segment", "order_cdc_merge",
-       "customer_scd2_merge", "late_arriving_customers", "currency_scd1_merge", "location_snapshot_history",
-       "location_change_feed", "charge_quality_split", "null_completeness", "key_checks", "payment_fees",
-       "customer_segment_trail", "team_cost", "task_sla", "volume_anomaly", "fact_inventory", "dim_product",
-       "payload_contract_violations", "quarantine_volume", "load_history", "revenue_kpis", "order_link_check"]
-
-
-@pytest.mark.parametrize("query,sql", [p for p in PAIRS if p.id in ODD])
+@pytest.mark.parametrize("query,sql", PAIRS)
 def test_matches_reference_sql_on_odd_tables(spark, query, sql):
+    """The same on the small tables with nulls, repeated rows and repeated keys."""
     odd = os.path.join(data_root(), "odd")
     assert_matches_sql(query(spark, odd), sql, odd)
