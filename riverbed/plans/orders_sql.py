@@ -77,3 +77,19 @@ SELECT order_id, TRY_CAST(json_extract_string(item, '$.line_id') AS INTEGER) AS
          AS net_amount
 FROM lines
 """
+
+ORDER_FIELDS_VERSIONED = """
+WITH raw AS (SELECT try(json(raw_payload)) AS j FROM order_payloads),
+docs AS (
+  SELECT unnest(CASE WHEN json_type(j) = 'ARRAY' THEN json_extract(j, '$[*]') ELSE [j] END) AS doc
+  FROM raw WHERE j IS NOT NULL),
+v AS (SELECT doc, TRY_CAST(json_extract_string(doc, '$.schema_version') AS INTEGER) AS schema_version FROM docs)
+SELECT TRY_CAST(json_extract_string(doc, '$.order_id') AS BIGINT) AS order_id, schema_version,
+       CASE WHEN schema_version = 2 THEN TRY_CAST(json_extract_string(doc, '$.customer.id') AS BIGINT)
+            ELSE TRY_CAST(json_extract_string(doc, '$.customer_id') AS BIGINT) END AS customer_id,
+       CASE WHEN schema_version = 2 THEN json_extract_string(doc, '$.customer.email') END AS customer_email,
+       json_extract_string(doc, '$.status') AS status, json_extract_string(doc, '$.store_id') AS store_id,
+       TRY_CAST(json_extract_string(doc, '$.total_amount') AS DECIMAL(38,2)) AS total_amount,
+       TRY_CAST(json_extract_string(doc, '$.updated_at') AS TIMESTAMPTZ) AS updated_at
+FROM v
+"""

@@ -1,6 +1,7 @@
 """Reference SQL (DuckDB dialect) for the star query and fact-layout jobs, used by the tests."""
 
-from riverbed.plans.marts_sql import DIM_PRODUCT, FACT_SALES
+from riverbed.plans.checks_sql import RUN_CHECKS
+from riverbed.plans.marts_sql import DIM_CUSTOMER, DIM_PRODUCT, FACT_INVENTORY, FACT_ORDERS, FACT_SALES
 from riverbed.plans.orders_sql import FACT_SALES_LINES, ORDER_DOCUMENTS
 
 WRITE_CLUSTERED_SALES = FACT_SALES_LINES
@@ -41,3 +42,21 @@ SELECT order_id, order_status, total_amount, NULL::VARCHAR AS channel FROM targe
 WHERE order_id NOT IN (SELECT order_id FROM delta)
 UNION ALL SELECT * FROM delta
 """
+
+
+NIGHTLY_GOLD_BUILD = """
+WITH counts(table_name, rows) AS (
+  SELECT 'dim_customer', (SELECT count(*) FROM ({dim_customer}))
+  UNION ALL SELECT 'dim_product', (SELECT count(*) FROM ({dim_product}))
+  UNION ALL SELECT 'dim_date', (SELECT count(*) FROM generate_series(DATE '2018-01-01', DATE '2030-12-30', INTERVAL 1 DAY))
+  UNION ALL SELECT 'fact_orders', (SELECT count(*) FROM ({fact_orders}))
+  UNION ALL SELECT 'fact_sales', (SELECT count(*) FROM ({fact_sales}))
+  UNION ALL SELECT 'fact_sales_lines', (SELECT count(*) FROM ({fact_sales_lines}))
+  UNION ALL SELECT 'fact_inventory', (SELECT count(*) FROM ({fact_inventory}))),
+tests AS ({run_checks})
+SELECT table_name, rows,
+       CASE WHEN (SELECT count(*) FROM tests WHERE status = 'ERROR') > 0 THEN 'ERROR'
+            WHEN (SELECT count(*) FROM tests WHERE status = 'WARN') > 0 THEN 'WARN' ELSE 'PASS' END AS tests_status
+FROM counts
+""".format(dim_customer=DIM_CUSTOMER, dim_product=DIM_PRODUCT, fact_orders=FACT_ORDERS, fact_sales=FACT_SALES,
+           fact_sales_lines=FACT_SALES_LINES, fact_inventory=FACT_INVENTORY, run_checks=RUN_CHECKS)

@@ -148,3 +148,32 @@ def test_lineage_closure_matches_brute_force_with_cycles(spark, depth):
     got = {(r.start, r.node): r.depth for r in lineage.closure(df, starts, depth).collect()}
     want = {(s, n): d for s in "abcdefx" for n, d in _brute_closure(edges, s, depth).items()}
     assert got == want
+
+
+def test_approximate_distinct_customers_within_five_percent(spark, sf_dir):
+    exact = {(r.store_id, r.category): r.customers for r in star.revenue_by_store_category(spark, sf_dir).collect()}
+    approx = {(r.store_id, r.category): r.customers_approx
+              for r in star.revenue_by_store_category_approx(spark, sf_dir).collect()}
+    assert set(exact) == set(approx)
+    close = sum(abs(approx[k] - v) <= 0.05 * v for k, v in exact.items())
+    assert close >= 0.95 * len(exact) and min(approx.values()) >= 1
+
+
+def test_approximate_p95_rank_within_one_percent(spark, sf_dir):
+    import math
+
+    from riverbed.plans import operations
+
+    log = read_table(spark, sf_dir, "query_log").filter("execution_status = 'SUCCESS'")
+    groups = {}
+    for r in log.select("warehouse_name", F.to_date("start_time").alias("day"), "total_elapsed_time").collect():
+        groups.setdefault((r.warehouse_name, r.day), []).append(r.total_elapsed_time)
+    for r in operations.query_latency_p95_approx(spark, sf_dir).collect():
+        values = sorted(groups[(r.warehouse_name, r.day)])
+        n = len(values)
+        assert r.queries == n
+        exact_rank = math.ceil(0.95 * n)
+        low = sum(v < r.p95_ms for v in values) + 1
+        high = sum(v <= r.p95_ms for v in values)
+        distance = 0 if low <= exact_rank <= high else min(abs(low - exact_rank), abs(high - exact_rank))
+        assert high >= low and distance <= 0.01 * n
