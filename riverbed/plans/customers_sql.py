@@ -131,3 +131,24 @@ CUSTOMER_SURROGATE_KEYS = """
 SELECT DISTINCT customer_id, md5(CAST(customer_id AS VARCHAR)) AS customer_sk FROM customer_feed
 UNION ALL SELECT NULL, md5('-1')
 """
+
+_CUT = "TIMESTAMPTZ '2025-10-01 00:00:00+00'"
+_RANGE = "BETWEEN TIMESTAMPTZ '2025-09-01 00:00:00+00' AND TIMESTAMPTZ '2025-09-30 23:59:59.999999+00'"
+_LAST = "TIMESTAMPTZ '9999-12-31 00:00:00+00'"
+
+#: The dimension as of the cut, then the range's profiles and orders as one last batch.
+REPLAY_CUSTOMER_DOMAIN = ORDER_DOCUMENTS.replace("WITH raw AS", "WITH RECURSIVE raw AS") + f"""
+, replay_fields AS (
+  SELECT * FROM fields WHERE ingestion_timestamp < {_CUT}
+  UNION ALL
+  SELECT * REPLACE ({_LAST} AS ingestion_timestamp) FROM fields WHERE updated_at {_RANGE}),
+replay_feed AS (
+  SELECT * FROM customer_feed WHERE ingestion_timestamp < {_CUT}
+  UNION ALL
+  SELECT * REPLACE ({_LAST} AS ingestion_timestamp) FROM customer_feed WHERE updated_at {_RANGE}),
+""" + _HISTORY.format(ghosts=_GHOSTS.replace("FROM fields", "FROM replay_fields")
+                      .replace("FROM customer_feed", "FROM replay_feed")).replace(
+    "FROM customer_feed", "FROM replay_feed") + """
+SELECT surrogate_key, customer_id, first_name, last_name, email, valid_from, valid_to, is_current,
+       source_system FROM hist
+"""
