@@ -198,3 +198,21 @@ def test_broadcast_and_shuffle_merge_paths_agree(spark):
     large = merge_latest(target, changes, "k", "ts", broadcast_rows=0)
     assert sorted(small.collect()) == sorted(large.collect())
     assert len(small.collect()) == 30
+
+
+def test_quarantine_replay_merges_only_valid_fixed_records(spark):
+    from riverbed.plans.order_cdc import replay_quarantine_from
+
+    # Made-up quarantined records: one repaired and valid, one repaired but still keyless, one not repaired.
+    good = '{"order_id": 5, "customer_id": 7, "status": "open", "total_amount": 1.50, ' \
+           '"created_at": "2025-01-01T00:00:00Z", "updated_at": "2025-01-02T00:00:00Z"}'
+    keyless = '{"status": "open", "updated_at": "2025-01-02T00:00:00Z"}'
+    dlq = spark.createDataFrame(
+        [(good, "f", 1, T(2025, 1, 3), "MALFORMED_JSON", True), (keyless, "f", 2, T(2025, 1, 3), "MALFORMED_JSON", True),
+         ('{"order_id": 6', "f", 3, T(2025, 1, 3), "MALFORMED_JSON", False)],
+        "raw_payload string, file_name string, file_row_number bigint, ingestion_timestamp timestamp, "
+        "validation_error string, is_fixed boolean")
+    merged, report = replay_quarantine_from(empty_curated(spark), dlq)
+    status = {r.file_row_number: (r.replay_status, r.remaining_error) for r in report.collect()}
+    assert status == {1: ("REPLAYED", None), 2: ("STILL_QUARANTINED", "MISSING_ORDER_ID"), 3: ("NOT_FIXED", None)}
+    assert [(r.order_id, r.status) for r in merged.collect()] == [(5, "open")]
