@@ -83,8 +83,8 @@ def _numbered(rows: DataFrame, total: int) -> DataFrame:
             .withColumn("nth", F.col("before") + F.col("at") - 1).drop("bucket", "before", "at"))
 
 
-def mix_order(docs: DataFrame, weights: Mapping[str | None, float] | None = None, power: float = 0.8,
-              block: int = 16, key: str = "doc_id", source: str = "source") -> DataFrame:
+def mix(docs: DataFrame, weights: Mapping[str | None, float] | None = None, power: float = 0.8,
+        block: int = 16, key: str = "doc_id", source: str = "source") -> DataFrame:
     """Where each document comes in the mix.
 
     ``weights`` gives every source's target weight, null included; without it
@@ -93,13 +93,13 @@ def mix_order(docs: DataFrame, weights: Mapping[str | None, float] | None = None
     weight above their share of the corpus start over and go on, so no
     document is left out. ``block`` documents of a source follow each other.
 
-    Returns ``key``, ``source``, ``epoch`` (how often the source had been read
-    before, from 0) and ``position``, which orders the mix. Positions of a
+    Returns the document's own columns in ``row``, ``epoch`` (how often the
+    source had been read before, from 0) and ``position``, which orders the mix. Positions of a
     source's unfinished last block are left free, and no two rows share one.
     Rows whose key is null or repeated each get a place of their own. An
     empty table gives an empty mix. A source without a weight is an error.
     """
-    rows = docs.select(F.col(key).alias("row_key"), F.col(source).alias("source_name"),
+    rows = docs.select(F.struct("*").alias("row"), F.col(key).alias("row_key"), F.col(source).alias("source_name"),
                        F.coalesce(F.concat(F.lit("="), F.col(source).cast("string")), F.lit("none")).alias("source_key"))
     sizes = {r["source_key"]: (r["source_name"], r["n"]) for r in rows.groupBy("source_key", "source_name")
              .agg(F.count("*").alias("n")).limit(QUANTA + 1).collect()}
@@ -131,9 +131,14 @@ def mix_order(docs: DataFrame, weights: Mapping[str | None, float] | None = None
               .withColumn("turn", F.col("nth_block") % F.col("share"))
               .join(F.broadcast(places), ["source_key", "turn"]))
     at = (F.floor(F.col("nth_block") / F.col("share")) * QUANTA + F.col("slot")) * block + F.col("run") % block
-    return placed.select(F.col("row_key").alias(key), F.col("source_name").alias(source), "epoch", at.alias("position"))
+    return placed.select("row", "epoch", at.alias("position"))
+
+
+def mixed_documents(docs: DataFrame) -> DataFrame:
+    """``docs`` in the order of the mix: files and the rows in them follow it. All columns stay."""
+    return mix(docs).repartitionByRange("position").sortWithinPartitions("position").select("row.*")
 
 
 def mixed_sources(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The order in which to read all documents so that sources keep their tempered weights."""
-    return mix_order(read_table(spark, sf_dir, "documents").select("doc_id", "source"))
+    return mix(read_table(spark, sf_dir, "documents").select("doc_id", "source")).select("row.*", "epoch", "position")
