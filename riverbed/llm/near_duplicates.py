@@ -8,7 +8,7 @@ dart on a text's strips is that coordinate's value. Two texts agree in a
 coordinate with a probability equal to their weighted Jaccard similarity.
 
 Texts that agree in all coordinates of a band are candidates. They are not
-compared pair by pair: each bucket picks two texts at random and compares the
+compared pair by pair: each bucket picks a few texts at random and compares the
 others with those, exactly, and what is alike is joined. Buckets whose texts
 are not all in one class do so again, until a whole round joins nothing.
 """
@@ -32,6 +32,9 @@ RUN, SIMILARITY = 5, 0.8
 #: Coordinates of a signature, and how many make a band: two texts at the limit share none of 25 bands once in 20,000 cases.
 COORDINATES, BAND = 125, 5
 
+#: Texts of a bucket that the others are compared with in a round.
+PICKS = 6
+
 _ODD = 0x9E3779B97F4A7C15
 _INVERSE = pow(_ODD, -1, 1 << 64)
 _SHIFT = np.uint64(32)
@@ -169,14 +172,14 @@ def _similarity(a: pd.Series, b: pd.Series) -> pd.Series:
 
 def components(links: DataFrame) -> DataFrame:
     """``node`` and ``class`` (its smallest node) for every node of ``links`` (a, b)."""
-    edges = stored(links.select("a", "b").union(links.select("b", "a")).distinct(), "links")
-    labels = stored(edges.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.first("a")).alias("class")), "classes")
+    edges = stored(links.select("a", "b").union(links.select("b", "a")).distinct(), "edges")
+    labels = stored(edges.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.min("a")).alias("class")), "labels")
     while True:
         near = (edges.join(labels.withColumnRenamed("node", "b"), "b").groupBy(F.col("a").alias("node")).agg(F.min("class").alias("near")))
         new = labels.join(near, "node").select("node", F.col("class").alias("old"), F.least("class", "near").alias("class"))
         # A class is a node too: take over the class that it has by now.
         jump = labels.select(F.col("node").alias("class"), F.col("class").alias("further"))
-        new = stored(new.join(jump, "class", "left").select("node", "old", F.least("class", "further").alias("class")), "classes")
+        new = stored(new.join(jump, "class", "left").select("node", "old", F.least("class", "further").alias("class")), "labels")
         moved = new.filter("class != old").limit(1).count()
         labels = new.select("node", "class")
         if not moved:
@@ -199,28 +202,28 @@ def duplicate_classes(texts: DataFrame, similarity: float = SIMILARITY, counted:
     members = stored(dealt.join(shared, "bucket").distinct(), "buckets")
     sets = stored(signed.join(members.select("key").distinct(), "key", "left_semi").groupBy("key").agg(F.first("runs").alias("runs")), "runs")
     alike = pandas_udf(_similarity, "double").asNondeterministic()
-    classes = members.select(F.col("key").alias("node"), F.col("key").alias("class")).distinct()
-    links, turn = None, 0
+    classes = stored(members.select(F.col("key").alias("node"), F.col("key").alias("class")).distinct(), "classes")
+    turn = 0
     while True:
-        # Whatever order the mask gives, its first and last texts are two at random.
-        mask = F.xxhash64("bucket", F.lit(turn))
+        # A few random orders of all keys a round, so that buckets with much the same texts pick the same ones.
+        # One order is enough at first: it links most of the texts of a large group.
+        masks = [F.xxhash64(F.lit(turn), F.lit(i)) for i in range(PICKS if turn else 1)]
         held = members.join(classes.withColumnRenamed("node", "key"), "key")
         picked = held.groupBy("bucket").agg(
-            F.min(F.col("key").bitwiseXOR(mask)).alias("first"), F.max(F.col("key").bitwiseXOR(mask)).alias("last"),
-            F.min("class").alias("low"), F.max("class").alias("high")).filter("low < high")
-        picked = picked.select("bucket", F.array(F.col("first").bitwiseXOR(mask), F.col("last").bitwiseXOR(mask)).alias("others"))
-        pairs = held.join(picked, "bucket").select("key", "class", F.explode("others").alias("other"))
-        pairs = pairs.join(classes.select(F.col("node").alias("other"), F.col("class").alias("other_class")), "other")
-        pairs = (pairs.filter("class != other_class").select(F.least("key", "other").alias("a"), F.greatest("key", "other").alias("b")).distinct())
+            F.min("class").alias("low"), F.max("class").alias("high"),
+            *[F.min(F.col("key").bitwiseXOR(m)).alias(f"pick{i}") for i, m in enumerate(masks)]).filter("low < high")
+        picked = picked.select("bucket", F.explode(F.array_distinct(F.array(
+            *[F.col(f"pick{i}").bitwiseXOR(m) for i, m in enumerate(masks)]))).alias("other"))
+        picked = picked.join(classes.select(F.col("node").alias("other"), F.col("class").alias("other_class")), "other")
+        pairs = (held.join(picked, "bucket").filter("class != other_class")
+                 .select("class", "other_class", F.least("key", "other").alias("a"), F.greatest("key", "other").alias("b")).distinct())
         scored = (pairs.join(sets.select(F.col("key").alias("a"), F.col("runs").alias("x")), "a")
-                  .join(sets.select(F.col("key").alias("b"), F.col("runs").alias("y")), "b").select("a", "b", alike("x", "y").alias("similarity")))
-        found = stored(scored.filter(F.col("similarity") >= similarity).select("a", "b"), "near-pairs")
-        if not found.limit(1).count():
+                  .join(sets.select(F.col("key").alias("b"), F.col("runs").alias("y")), "b"))
+        links = stored(scored.filter(alike("x", "y") >= similarity).select(F.col("class").alias("a"), F.col("other_class").alias("b")).distinct(), "links")
+        if not links.limit(1).count():
             return signed.select("row_id", "key"), classes
-        links = found if links is None else links.union(found)
-        joined = components(links)
-        classes = stored(members.select(F.col("key").alias("node")).distinct().join(joined, "node", "left")
-                         .select("node", F.coalesce("class", "node").alias("class")), "classes")
+        joined = components(links).select(F.col("node").alias("class"), F.col("class").alias("new"))
+        classes = stored(classes.join(joined, "class", "left").select("node", F.coalesce("new", "class").alias("class")), "classes")
         turn += 1
 
 

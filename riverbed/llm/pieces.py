@@ -35,7 +35,7 @@ SPACE = "▁"
 MARK = ""
 
 #: Words, and pairs of pieces, that one encoder remembers at most.
-WORDS, PAIRS = 300_000, 300_000
+WORDS, PAIRS = 200_000, 100_000
 
 #: Words up to this length are encoded side by side, those of so many characters of text at a time.
 SHORT, CHARS = 32, 2_000_000
@@ -229,7 +229,7 @@ class PieceTable:
         self.scores = np.array([codec.scores[p] if len(p) > 1 else np.inf for p in pieces])
         self.left = np.array([place.get(h[0], 0) for h in halves])
         self.right = np.array([place.get(h[-1], 0) for h in halves])
-        self.longest = codec.longest
+        self.tried = sorted(range(1, codec.longest + 1), key=lambda n: (abs(n - 3) if n > 1 else 1.5))  # likely lengths first: one alone fits
         self.powers = np.array([pow(BASE, n, 1 << 64) for n in range(SHORT + 1)], dtype=np.uint64)
         self.hashes = np.array([self._hashes([p])[0, -1] for p in pieces], dtype=np.uint64)
         self.order = np.argsort(self.hashes)
@@ -282,13 +282,17 @@ class PieceTable:
         ends = np.full(sums.shape, -1)
         for j in range(1, sums.shape[1]):
             rows = np.arange(np.searchsorted(-sizes, -j, side="right"))
-            for n in range(min(j, self.longest), 0, -1):
+            for n in (n for n in self.tried if n <= j):
+                if not len(rows):
+                    break
                 piece = self._find(sums[rows, j] - sums[rows, j - n] * self.powers[n])
                 at = np.flatnonzero(piece >= 0)
                 if n < j:
                     at = at[self._follow(ends[rows[at], j - n], piece[at])]
                 ends[rows[at], j] = piece[at]
-                rows = np.delete(rows, at)
+                left = np.ones(len(rows), dtype=bool)
+                left[at] = False
+                rows = rows[left]
         path, at, every = [], sizes.copy(), np.arange(len(words))
         while at.any():
             piece = ends[every, at]
@@ -335,9 +339,16 @@ def encoded_documents(spark: SparkSession, docs: DataFrame) -> DataFrame:
 
     Null texts count as empty, repeated rows stay repeated, and other columns are ignored.
     """
-    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    rows = rows.withColumn("ids", encode_pieces(spark, F.col("text")))
-    return rows.select("doc_id", "ids", F.size("ids").alias("n_ids"), (decode_pieces(spark, F.col("ids")) == F.col("text")).alias("restored"))
+    file = tokenizer_file(spark, "piece_bpe_32k.model")
+
+    def both(texts: pd.Series) -> pd.DataFrame:
+        codec = piece_codec(file.value)
+        texts = [t or "" for t in texts]
+        ids = codec.encode_all(texts)
+        return pd.DataFrame({"ids": pd.Series(ids, dtype=object), "restored": [codec.decode(i) == t for i, t in zip(ids, texts, strict=True)]})
+
+    coded = docs.select("doc_id", pandas_udf(both, "ids array<int>, restored boolean").asNondeterministic()("text").alias("coded"))
+    return coded.select("doc_id", "coded.ids", F.size("coded.ids").alias("n_ids"), "coded.restored")
 
 
 def document_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
