@@ -35,7 +35,7 @@ SPACE = "▁"
 MARK = ""
 
 #: Words, and pairs of pieces, that one encoder remembers at most.
-WORDS, PAIRS = 200_000, 100_000
+WORDS, PAIRS = 300_000, 100_000
 
 #: Words up to this length are encoded side by side, those of so many characters of text at a time.
 SHORT, CHARS = 32, 2_000_000
@@ -74,7 +74,9 @@ class PieceCodec:
         if any(SPACE in p.lstrip(SPACE) for p in self.ids):
             raise ValueError("the model has pieces that go on after a space")
         breaks = "" if any("\n" in p and len(p) > 1 for p in self.ids) else "\n"
-        self.word = re.compile(f"{SPACE}+[^{SPACE}{breaks}]*|[^{SPACE}{breaks}]+" + "|\n" * bool(breaks))
+        plain = "a-zA-ZÀ-ÿ"
+        marks = "".join(m for m in ".,;:!?" if not any(re.search(f"[{plain}]{re.escape(m)}", p) for p in self.ids))
+        self.word = re.compile(f"{SPACE}*[{plain}]++(?=[{SPACE}{marks}{breaks}]|\\Z)|{SPACE}*[^{SPACE}{breaks}]+|{SPACE}+" + "|\n" * bool(breaks))
         self.words: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
         self.pairs: dict[tuple[str, str], bool] = {}
@@ -232,10 +234,14 @@ class PieceTable:
         self.tried = sorted(range(1, codec.longest + 1), key=lambda n: (abs(n - 3) if n > 1 else 1.5))  # likely lengths first: one alone fits
         self.powers = np.array([pow(BASE, n, 1 << 64) for n in range(SHORT + 1)], dtype=np.uint64)
         self.hashes = np.array([self._hashes([p])[0, -1] for p in pieces], dtype=np.uint64)
-        self.order = np.argsort(self.hashes)
-        self.sorted = self.hashes[self.order]
-        self.maybe = np.zeros(1 << 20, dtype=bool)
-        self.maybe[self.hashes >> np.uint64(44)] = True
+        # Two tables of places by different bits of the hash; the second has what finds its place in the first one taken.
+        self.first, self.second = (np.full(1 << 20, -1, dtype=np.int32) for _ in range(2))
+        every = np.arange(len(pieces))
+        self.first[self.hashes >> np.uint64(44)] = every
+        rest = every[self.first[self.hashes >> np.uint64(44)] != every]
+        self.second[self.hashes[rest] >> np.uint64(24) & np.uint64(0xFFFFF)] = rest
+        if (self.second[self.hashes[rest] >> np.uint64(24) & np.uint64(0xFFFFF)] != rest).any():
+            raise ValueError("two pieces share both places")
 
     def _hashes(self, words: list[str]) -> np.ndarray:
         """A row for each word: the hash of its first 0, 1, 2 and more characters."""
@@ -248,10 +254,11 @@ class PieceTable:
 
     def _find(self, hashes: np.ndarray) -> np.ndarray:
         """The piece with each hash, or -1."""
-        out = np.full(len(hashes), -1)
-        at = np.flatnonzero(self.maybe[hashes >> np.uint64(44)])
-        place = np.minimum(np.searchsorted(self.sorted, hashes[at]), len(self.sorted) - 1)
-        out[at] = np.where(self.sorted[place] == hashes[at], self.order[place], -1)
+        out = self.first[hashes >> np.uint64(44)]
+        at = np.flatnonzero(out >= 0)
+        wrong = at[self.hashes[out[at]] != hashes[at]]
+        other = self.second[hashes[wrong] >> np.uint64(24) & np.uint64(0xFFFFF)]
+        out[wrong] = np.where((other >= 0) & (self.hashes[other] == hashes[wrong]), other, -1)
         return out
 
     def _follow(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
