@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
+from riverbed.llm.stored import text_batches
+
 #: Characters of an anchor and of the pieces compared in it: K - S must be a power of two, S = 8 and K = 24.
 K, S = 24, 8
 
@@ -110,6 +112,7 @@ def compare_versions(versions: DataFrame) -> DataFrame:
     taken whole; nulls count as empty. Rows stay as they are, repeated ones
     included, and other columns are ignored.
     """
+    text_batches(versions.sparkSession)
     compared = pandas_udf(_compared, "fingerprint string, edited_fingerprint string, near_edited double, near_next double").asNondeterministic()
     rows = versions.select(
         "doc_id", F.coalesce(F.length("text"), F.lit(0)).cast("long").alias("n_chars"),

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from riverbed.llm.stored import stored
+from riverbed.llm.stored import stored, text_batches
 from riverbed.sources.tables import read_table
 
 #: Words of a run, and how similar the sets of two near-duplicates are at least.
@@ -194,6 +194,7 @@ def duplicate_classes(texts: DataFrame, similarity: float = SIMILARITY, counted:
     with, directly or through others. Runs of words weigh the same, or with
     ``counted`` as much as they are frequent in the text.
     """
+    text_batches(texts.sparkSession)
     signed = texts.select("row_id", _signed(counted)("text").alias("s"))
     signed = stored(signed.select("row_id", "s.*"), "signatures")
     dealt = signed.select("key", F.explode("bands").alias("bucket"))
@@ -205,18 +206,18 @@ def duplicate_classes(texts: DataFrame, similarity: float = SIMILARITY, counted:
     classes = stored(members.select(F.col("key").alias("node"), F.col("key").alias("class")).distinct(), "classes")
     turn = 0
     while True:
-        # A few random orders of all keys a round, so that buckets with much the same texts pick the same ones.
-        # One order is enough at first: it links most of the texts of a large group.
-        masks = [F.xxhash64(F.lit(turn), F.lit(i)) for i in range(PICKS if turn else 1)]
+        # The class with the smallest key tends to be a bucket's largest. The others' texts are compared with some of
+        # its texts and with one of their own. Buckets with much the same texts pick the same ones.
         held = members.join(classes.withColumnRenamed("node", "key"), "key")
-        picked = held.groupBy("bucket").agg(
-            F.min("class").alias("low"), F.max("class").alias("high"),
-            *[F.min(F.col("key").bitwiseXOR(m)).alias(f"pick{i}") for i, m in enumerate(masks)]).filter("low < high")
-        picked = picked.select("bucket", F.explode(F.array_distinct(F.array(
-            *[F.col(f"pick{i}").bitwiseXOR(m) for i, m in enumerate(masks)]))).alias("other"))
-        picked = picked.join(classes.select(F.col("node").alias("other"), F.col("class").alias("other_class")), "other")
-        pairs = (held.join(picked, "bucket").filter("class != other_class")
-                 .select("class", "other_class", F.least("key", "other").alias("a"), F.greatest("key", "other").alias("b")).distinct())
+        mixed = held.groupBy("bucket").agg(F.min("class").alias("main"), F.max("class").alias("high")).filter("main < high")
+        held = held.join(mixed.drop("high"), "bucket")
+        masks = [F.xxhash64(F.lit(turn), F.lit(i)) for i in range(PICKS if turn else 2)]
+        inside = F.col("class") == F.col("main")
+        picks = [F.min(F.when(inside if i else ~inside, F.col("key").bitwiseXOR(m))).bitwiseXOR(m) for i, m in enumerate(masks)]
+        picked = held.groupBy("bucket").agg(F.array_distinct(F.array(*picks)).alias("others"))
+        pairs = held.filter(~inside).join(picked, "bucket").select("key", "class", F.explode("others").alias("other")).distinct()
+        pairs = pairs.join(classes.select(F.col("node").alias("other"), F.col("class").alias("other_class")), "other").filter("class != other_class")
+        pairs = pairs.select("class", "other_class", F.least("key", "other").alias("a"), F.greatest("key", "other").alias("b")).distinct()
         scored = (pairs.join(sets.select(F.col("key").alias("a"), F.col("runs").alias("x")), "a")
                   .join(sets.select(F.col("key").alias("b"), F.col("runs").alias("y")), "b"))
         links = stored(scored.filter(alike("x", "y") >= similarity).select(F.col("class").alias("a"), F.col("other_class").alias("b")).distinct(), "links")

@@ -285,24 +285,24 @@ class PieceTable:
             return []
         order = sorted(range(len(words)), key=lambda i: -len(words[i]))
         sizes = np.array([len(words[i]) for i in order])
-        sums = self._hashes([words[i] for i in order])
-        ends = np.full(sums.shape, -1)
-        for j in range(1, sums.shape[1]):
+        sums = np.ascontiguousarray(self._hashes([words[i] for i in order]).T)  # a row for each boundary
+        ends = np.full(sums.shape, -1, dtype=np.int32)
+        for j in range(1, len(sums)):
             rows = np.arange(np.searchsorted(-sizes, -j, side="right"))
             for n in (n for n in self.tried if n <= j):
                 if not len(rows):
                     break
-                piece = self._find(sums[rows, j] - sums[rows, j - n] * self.powers[n])
+                piece = self._find(sums[j, rows] - sums[j - n, rows] * self.powers[n])
                 at = np.flatnonzero(piece >= 0)
                 if n < j:
-                    at = at[self._follow(ends[rows[at], j - n], piece[at])]
-                ends[rows[at], j] = piece[at]
+                    at = at[self._follow(ends[j - n, rows[at]], piece[at])]
+                ends[j, rows[at]] = piece[at]
                 left = np.ones(len(rows), dtype=bool)
                 left[at] = False
                 rows = rows[left]
         path, at, every = [], sizes.copy(), np.arange(len(words))
         while at.any():
-            piece = ends[every, at]
+            piece = ends[at, every]
             path.append(np.where(at > 0, self.ids[piece], -1))
             at = np.where(at > 0, at - self.lengths[piece], 0)
         back = np.ascontiguousarray(np.column_stack(path[::-1]), dtype=np.int32)

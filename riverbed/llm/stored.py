@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from riverbed.session import new_run_folder
 
@@ -16,3 +16,10 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = new_run_folder(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def text_batches(spark: SparkSession, rows: int = 1_000) -> None:
+    """Hand texts to Python workers in batches of at most ``rows``, so that a few of them are in memory at a time."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(name)) <= rows:
+        spark.conf.set(name, str(rows))

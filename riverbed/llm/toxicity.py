@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from riverbed.llm.stored import stored
+from riverbed.llm.stored import stored, text_batches
 from riverbed.sources.tables import read_table
 
 #: Terms for groups of people; those of one line can stand in for each other.
@@ -157,6 +157,7 @@ def learned_model(docs: DataFrame, labels: DataFrame, sample: int = 12_000) -> T
 
     ``labels`` has ``doc_id`` and ``toxic``; of several labels for a document the highest counts, and null ones do not.
     """
+    text_batches(docs.sparkSession)
     marks = (labels.filter(F.col("toxic").isNotNull() & ~held_out(F.col("doc_id"))).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample))
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(marks), "doc_id")
