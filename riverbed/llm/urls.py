@@ -99,6 +99,7 @@ def path_templates(pages: DataFrame, fanout: int = 20, z: float = 2.0, strength:
 
     held = [f"t{i}" for i in range(1, LEVELS + 1)]
     prior = tree.agg((F.sum("blocked") / F.sum("judged")).alias("p")).first()["p"] or 0.0
+    prior = min(prior, threshold / 2)  # pages that nothing is known about are not blocked
     purity = (F.sum("blocked") + prior * strength) / (F.sum("judged") + strength)
     judged = tree.groupBy("host", *held).agg(purity.alias("purity"))
     template = F.regexp_replace(F.concat_ws("/", F.lit(""), *held), "/+$", "/")
