@@ -176,7 +176,7 @@ def scd2_fold(changes: DataFrame, key: str, ts: str, checksum: str, batch: str,
     exploded = versions.select(
         "_k", F.posexplode(F.arrays_zip(
             F.col("vs"),
-            F.concat(F.slice(F.expr("transform(vs, v -> v.ts)"), 2, F.lit(1_000_000)),
+            F.concat(F.slice(F.expr("transform(vs, v -> v.ts)"), 2, F.size("vs")),
                      F.array(ts_lit(None)))).alias("z"))
         .alias("pos", "z"))
     return exploded.select(

@@ -38,7 +38,7 @@ def split_documents(df: DataFrame, text_col: str, doc_col: str = "doc",
     to quarantine from the same pass.
     """
     parsed = F.try_parse_json(F.col(text_col))
-    is_array = F.ltrim(F.col(text_col)).startswith("[")
+    is_array = F.col(text_col).rlike(r"^[ \t\r\n]*\[")  # the white space that JSON allows
     elements = (F.when(F.col("_v").isNull(), F.array(F.lit(None).cast("variant")))
                 .when(F.col("_is_array"), F.try_variant_get(F.col("_v"), "$", "array<variant>"))
                 .otherwise(F.array(F.col("_v"))))

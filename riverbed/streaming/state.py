@@ -41,22 +41,6 @@ def committed_epochs(spark: SparkSession, root: str) -> list[int]:
     return sorted(out)
 
 
-def latest_epoch(spark: SparkSession, root: str, before: int | None = None) -> int | None:
-    """Greatest committed epoch below ``before``."""
-    epochs = [e for e in committed_epochs(spark, root) if before is None or e < before]
-    return epochs[-1] if epochs else None
-
-
-def read_version(spark: SparkSession, root: str, epoch: int) -> DataFrame:
-    return spark.read.parquet(version_path(root, epoch))
-
-
-def read_latest(spark: SparkSession, root: str, empty: DataFrame) -> DataFrame:
-    """The newest version of the table, or ``empty`` before the first batch."""
-    e = latest_epoch(spark, root)
-    return empty if e is None else read_version(spark, root, e)
-
-
 #: Hash buckets a merge-state table is split into.
 STATE_BUCKETS = 64
 
@@ -68,44 +52,40 @@ def bucket_of(key_col, buckets: int = STATE_BUCKETS):
     return F.pmod(F.xxhash64(F.col(key_col) if isinstance(key_col, str) else key_col), F.lit(buckets))
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
+def bucket_folders(spark: SparkSession, root: str, before: int | None = None) -> dict[int, str]:
+    """The newest committed folder of each bucket, among the epochs below ``before``."""
     jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    found = {}
+    for epoch in committed_epochs(spark, root):
+        if before is None or epoch < before:
+            path = jvm.org.apache.hadoop.fs.Path(version_path(root, epoch))
+            for status in path.getFileSystem(conf).listStatus(path):
+                name = status.getPath().getName()
+                if name.startswith("bucket="):
+                    found[int(name.split("=", 1)[1])] = os.path.join(version_path(root, epoch), name)
+    return found
 
 
-def remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Delete a staging folder this job created in the same run."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+def read_buckets(spark: SparkSession, root: str, buckets: list[int], empty: DataFrame, before: int) -> DataFrame:
+    """The rows of ``buckets`` as they were before epoch ``before``; other buckets are not read."""
+    folders = bucket_folders(spark, root, before)
+    paths = [folders[b] for b in buckets if b in folders]
+    return spark.read.schema(empty.schema).parquet(*paths) if paths else empty
 
 
-def read_buckets(spark: SparkSession, root: str, buckets: list[int], empty: DataFrame) -> DataFrame:
-    """The rows of the given buckets of a bucketed table (folder pruning), or ``empty`` before any write."""
-    from pyspark.sql import functions as F
-
-    if not path_exists(spark, root):
-        return empty
-    table = spark.read.schema(empty.schema).parquet(root)
-    return table.filter(F.col("bucket").isin(buckets)).select(*empty.columns)
+def read_current(spark: SparkSession, root: str) -> DataFrame:
+    """The whole table: the newest committed version of every bucket."""
+    return spark.read.parquet(*bucket_folders(spark, root).values())
 
 
-def replace_buckets(spark: SparkSession, next_rows: DataFrame, root: str, staging: str) -> None:
-    """Replace only the buckets present in ``next_rows``.
+def replace_buckets(next_rows: DataFrame, root: str, epoch: int) -> None:
+    """Write the next version of the buckets in ``next_rows`` (which has a ``bucket`` column) under ``epoch``.
 
-    The rows are first written to ``staging`` (this batch's own folder), then
-    copied over the table with dynamic partition overwrite, so only those
-    bucket folders change; the staging folder is removed afterwards. If a
-    failure leaves some buckets replaced and others not, re-running the batch
-    converges, because the merges that produce ``next_rows`` are idempotent.
+    Earlier versions stay as they are, and readers see the new ones only once
+    the whole write has committed. A stop at any moment leaves the table as it
+    was, and the repeated epoch starts from the same rows and writes the same
+    folder. Merges never empty a bucket.
     """
-    next_rows.write.mode("overwrite").partitionBy("bucket").parquet(staging)
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        staged = spark.read.schema(next_rows.schema).parquet(staging)
-        staged.select(*next_rows.columns).write.mode("overwrite").partitionBy("bucket").parquet(root)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-    remove_own_folder(spark, staging)
+    (next_rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("bucket")
+     .parquet(version_path(root, epoch)))
