@@ -1,11 +1,9 @@
-"""Lineage: which files and tables feed each table, and what each table feeds.
+"""Lineage: what feeds each table, metric and report, and what each of them feeds.
 
-Edges come from the data's own lineage columns (landed file -> raw table),
-the load history (file -> loader -> raw table) and the job graph of this
-library (raw -> staged -> dimensions and facts). The closure is a
-breadth-first search run as DataFrame joins: each level joins the frontier
-to the edges and drops pairs already reached, which is both the cycle guard
-and what keeps alternative paths from multiplying rows.
+Edges are the recorded data flows. The closure is a breadth-first search run
+as DataFrame joins: each level joins the frontier to the edges and drops pairs
+already reached, which is both the cycle guard and what keeps alternative
+paths from multiplying rows.
 """
 
 from __future__ import annotations
@@ -16,37 +14,6 @@ from pyspark.sql import functions as F
 from riverbed.sources.sinks import write_table
 from riverbed.sources.tables import read_table
 
-#: Loader pipe -> raw table it writes.
-PIPE_TABLES = [("orders_json", "order_payloads"), ("erp_inventory_csv", "stock_levels")]
-#: The library's job graph: (table read, table built).
-BUILD_EDGES = [
-    ("order_payloads", "stage_orders"), ("customer_feed", "stage_customers"), ("charges", "stage_payments"),
-    ("stock_levels", "stage_inventory"), ("stage_orders", "customer_value"), ("customer_feed", "customer_value"),
-    ("customer_value", "dim_customer"), ("stock_levels", "dim_product"), ("stage_orders", "fact_orders"),
-    ("customer_feed", "fact_orders"), ("stage_orders", "fact_sales"), ("customer_feed", "fact_sales"),
-    ("order_payloads", "fact_sales_lines"), ("stock_levels", "fact_inventory"),
-    ("fact_sales", "daily_revenue_by_segment"), ("dim_customer", "daily_revenue_by_segment"),
-    ("fact_sales_lines", "revenue_by_store_category"), ("dim_product", "revenue_by_store_category"),
-    ("locations", "revenue_by_store_category"), ("order_payloads", "curated_orders"),
-    ("customer_feed", "customer_history"), ("order_payloads", "customer_history"),
-    ("fx_feed", "currency_rates"), ("locations", "store_history"), ("stock_moves", "low_stock"),
-]
-
-
-def lineage_edges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """(source_id, target_id, lineage_type) edges from lineage columns, load history and the job graph."""
-    files = (read_table(spark, data_dir, "order_payloads").select(F.col("file_name").alias("source_id"))
-             .distinct().withColumn("target_id", F.lit("order_payloads")))
-    stock = (read_table(spark, data_dir, "stock_levels").select(F.col("source_file").alias("source_id"))
-             .distinct().withColumn("target_id", F.lit("stock_levels")))
-    loads = (read_table(spark, data_dir, "file_loads")
-             .select(F.col("file_name").alias("source_id"), F.col("pipe_name").alias("target_id")).distinct())
-    technical = files.unionByName(stock).unionByName(loads).withColumn("lineage_type", F.lit("technical"))
-    static = spark.createDataFrame(
-        [(s, t, "technical") for s, t in PIPE_TABLES] + [(s, t, "business") for s, t in BUILD_EDGES],
-        "source_id string, target_id string, lineage_type string")
-    return technical.unionByName(static).distinct()
-
 
 def closure(edges: DataFrame, starts: DataFrame, max_depth: int = 10) -> DataFrame:
     """Every node reachable from each start node within ``max_depth`` steps, with its distance.
@@ -70,16 +37,15 @@ def closure(edges: DataFrame, starts: DataFrame, max_depth: int = 10) -> DataFra
 
 
 def lineage_closure(spark: SparkSession, data_dir: str, max_depth: int = 10) -> DataFrame:
-    """Everything upstream and downstream of each table, with the distance in steps."""
-    edges = lineage_edges(spark, data_dir).select(F.col("source_id").alias("src"), F.col("target_id").alias("dst"))
-    file_nodes = lineage_edges(spark, data_dir).filter(F.col("lineage_type") == "technical") \
-        .select(F.col("source_id").alias("n")).join(
-            spark.createDataFrame([(t,) for _, t in PIPE_TABLES] + [(p,) for p, _ in PIPE_TABLES], "n string"),
-            "n", "left_anti")
-    nodes = edges.select(F.col("src").alias("n")).union(edges.select(F.col("dst").alias("n"))).distinct()
-    tables = nodes.join(file_nodes, "n", "left_anti").select(F.col("n").alias("start"))
-    down = closure(edges, tables, max_depth).withColumn("direction", F.lit("downstream"))
+    """Everything upstream and downstream of each node of the recorded lineage, with the distance in steps.
+
+    ``at_limit`` marks what lies ``max_depth`` steps away: beyond it there may be more.
+    """
+    edges = (read_table(spark, data_dir, "lineage_edges").select(F.col("source_id").alias("src"), F.col("target_id").alias("dst"))
+             .dropna().distinct())
     reverse = edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
-    up = closure(reverse, tables, max_depth).withColumn("direction", F.lit("upstream"))
-    return down.unionByName(up).select(F.col("start").alias("table_name"), F.col("node").alias("related"),
-                                       "direction", "depth")
+    nodes = edges.select(F.col("src").alias("start")).union(edges.select("dst")).distinct()
+    down = closure(edges, nodes, max_depth).withColumn("direction", F.lit("downstream"))
+    up = closure(reverse, nodes, max_depth).withColumn("direction", F.lit("upstream"))
+    return down.unionByName(up).select(F.col("start").alias("table_name"), F.col("node").alias("related"), "direction", "depth",
+                                       (F.col("depth") == max_depth).alias("at_limit"))

@@ -1,32 +1,15 @@
 """Reference SQL (DuckDB dialect) for the lineage closure, used by the tests."""
 
-from riverbed.plans.lineage import BUILD_EDGES, PIPE_TABLES
-
-_STATIC = ", ".join(f"('{s}', '{t}', 'technical')" for s, t in PIPE_TABLES) + ", " + \
-    ", ".join(f"('{s}', '{t}', 'business')" for s, t in BUILD_EDGES)
-_PIPES = ", ".join(f"('{p}')" for p, _ in PIPE_TABLES) + ", " + ", ".join(f"('{t}')" for _, t in PIPE_TABLES)
-
-LINEAGE_CLOSURE = f"""
+LINEAGE_CLOSURE = """
 WITH RECURSIVE edges AS (
-  SELECT DISTINCT file_name AS src, 'order_payloads' AS dst, 'technical' AS kind FROM order_payloads
-  UNION SELECT DISTINCT source_file, 'stock_levels', 'technical' FROM stock_levels
-  UNION SELECT DISTINCT file_name, pipe_name, 'technical' FROM file_loads
-  UNION SELECT * FROM (VALUES {_STATIC}) s(src, dst, kind)),
-files AS (
-  SELECT src AS n FROM edges WHERE kind = 'technical'
-  EXCEPT SELECT * FROM (VALUES {_PIPES}) p(n)),
-nodes AS (SELECT src AS n FROM edges UNION SELECT dst FROM edges),
-tables AS (SELECT n FROM nodes EXCEPT SELECT n FROM files),
-down(start, node, depth) AS (
-  SELECT t.n, e.dst, 1 FROM tables t JOIN edges e ON e.src = t.n
-  UNION
-  SELECT d.start, e.dst, d.depth + 1 FROM down d JOIN edges e ON e.src = d.node WHERE d.depth < 10),
-up(start, node, depth) AS (
-  SELECT t.n, e.src, 1 FROM tables t JOIN edges e ON e.dst = t.n
+  SELECT DISTINCT source_id AS src, target_id AS dst FROM lineage_edges WHERE source_id IS NOT NULL AND target_id IS NOT NULL),
+both_ways AS (
+  SELECT src, dst, 'downstream' AS direction FROM edges UNION ALL SELECT dst, src, 'upstream' FROM edges),
+walk(start, node, direction, depth) AS (
+  SELECT src, dst, direction, 1 FROM both_ways
   UNION
-  SELECT u.start, e.src, u.depth + 1 FROM up u JOIN edges e ON e.dst = u.node WHERE u.depth < 10)
-SELECT start AS table_name, node AS related, 'downstream' AS direction, min(depth) AS depth
-FROM down WHERE node <> start GROUP BY 1, 2
-UNION ALL
-SELECT start, node, 'upstream', min(depth) FROM up WHERE node <> start GROUP BY 1, 2
+  SELECT w.start, e.dst, w.direction, w.depth + 1 FROM walk w JOIN both_ways e ON e.src = w.node AND e.direction = w.direction
+  WHERE w.depth < 10)
+SELECT start AS table_name, node AS related, direction, min(depth) AS depth, min(depth) = 10 AS at_limit
+FROM walk WHERE node <> start GROUP BY 1, 2, 3
 """

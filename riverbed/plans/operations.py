@@ -389,32 +389,3 @@ def publish_customer_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     feed = read_table(spark, data_dir, "customer_feed")
     return publish_columns(feed, ["EMAIL", "Phone", "card_number"], "run-20260101", None,
                            dt.datetime(2026, 1, 1))
-
-
-# --------------------------------------------------------------------------- credits
-
-#: Credits per running hour by warehouse size suffix: each size doubles the one before.
-SIZE_CREDITS_PER_HOUR = {"XS": 1, "S": 2, "M": 4, "L": 8, "XL": 16, "2XL": 32, "3XL": 64, "4XL": 128}
-
-
-def daily_credits(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF, days: int = 30,
-                  daily_limit: float | None = None) -> DataFrame:
-    """Compute, service and total credits per warehouse and day over the last ``days`` days.
-
-    Service credits are the query log's cloud-service credits. No metering
-    table is landed, so compute credits are estimated from query run time at
-    the hourly rate of the warehouse's size (the last ``_`` part of its name);
-    a warehouse without a size suffix has no estimate. ``over_limit`` compares
-    the total with an optional daily limit.
-    """
-    log = read_table(spark, data_dir, "query_log").filter(_within("start_time", as_of, f"{days} DAYS"))
-    rates = F.create_map(*[x for k, v in SIZE_CREDITS_PER_HOUR.items() for x in (F.lit(k), F.lit(float(v)))])
-    size = F.element_at(F.split("warehouse_name", "_"), -1)
-    hours = F.col("total_elapsed_time") / F.lit(3_600_000.0)
-    agg = log.groupBy("warehouse_name", F.to_date("start_time").alias("day")).agg(
-        F.sum(hours * rates[size]).alias("compute_credits"),
-        F.sum(F.col("credits_used_cloud_services").cast("double")).alias("service_credits"))
-    total = F.coalesce("compute_credits", F.lit(0.0)) + F.col("service_credits")
-    limit = F.lit(daily_limit).cast("double")
-    return agg.select("warehouse_name", "day", "compute_credits", "service_credits", total.alias("total_credits"),
-                      F.when(limit.isNotNull(), total > limit).alias("over_limit"))

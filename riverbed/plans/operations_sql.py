@@ -251,17 +251,3 @@ SELECT customer_id, first_name, last_name, age, region, country_code, accepts_ma
        'run-20260101' AS run_id, 'UNKNOWN_COMMIT' AS revision
 FROM customer_feed
 """
-
-DAILY_CREDITS = f"""
-WITH q AS (
-  SELECT warehouse_name, CAST(start_time AS DATE) AS day, total_elapsed_time, credits_used_cloud_services,
-         CASE string_split(warehouse_name, '_')[-1] WHEN 'XS' THEN 1 WHEN 'S' THEN 2 WHEN 'M' THEN 4 WHEN 'L' THEN 8
-              WHEN 'XL' THEN 16 WHEN '2XL' THEN 32 WHEN '3XL' THEN 64 WHEN '4XL' THEN 128 END AS rate
-  FROM query_log WHERE start_time >= {_T} - INTERVAL 30 DAY AND start_time <= {_T})
-SELECT warehouse_name, day, sum(total_elapsed_time / 3600000.0 * rate) AS compute_credits,
-       sum(CAST(credits_used_cloud_services AS DOUBLE)) AS service_credits,
-       coalesce(sum(total_elapsed_time / 3600000.0 * rate), 0) + sum(CAST(credits_used_cloud_services AS DOUBLE))
-         AS total_credits,
-       NULL::BOOLEAN AS over_limit
-FROM q GROUP BY 1, 2
-"""

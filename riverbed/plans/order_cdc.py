@@ -358,3 +358,20 @@ def replay_quarantine_from(target: DataFrame, dlq: DataFrame):
                           .otherwise("STILL_QUARANTINED").alias("replay_status"),
                          F.col("_still").alias("remaining_error")))
     return merged, report
+
+
+def replay_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge quarantined orders that a data steward marked fixed into the curated orders; report what became of each record.
+
+    The corrected text counts, or the received one where there is none. Records
+    that are still invalid stay in quarantine. Both tables are written.
+    """
+    held = read_table(spark, data_dir, "quarantined_orders").select(
+        F.coalesce("corrected_payload", "raw_payload").alias("raw_payload"), F.col("record_id").alias("file_name"),
+        F.lit(1).cast("bigint").alias("file_row_number"), F.col("quarantined_at").alias("ingestion_timestamp"), "validation_error", "is_fixed")
+    curated = rebuild_from(order_documents(read_table(spark, data_dir, "order_payloads")))
+    merged, report = replay_quarantine_from(curated, held)
+    _write(merged, spark, "curated_orders_after_replay")
+    report = report.select(F.col("file_name").alias("record_id"), F.col("ingestion_timestamp").alias("quarantined_at"),
+                           "validation_error", "replay_status", "remaining_error")
+    return spark.read.parquet(_write(report, spark, "quarantine_replay_report"))

@@ -98,3 +98,25 @@ walk(i, run_at, status, low, high, n) AS (
 SELECT run_at, low AS low_watermark, coalesce(high, low) AS high_watermark, n AS rows_read, status
 FROM walk
 """
+
+#: What became of each quarantined record.
+REPLAY_QUARANTINE = """
+WITH texts AS (
+  SELECT DISTINCT record_id, quarantined_at, try(json(coalesce(corrected_payload, raw_payload))) AS j FROM quarantined_orders WHERE is_fixed),
+docs AS (
+  SELECT record_id, quarantined_at, j IS NULL AS malformed,
+         unnest(CASE WHEN json_type(j) = 'ARRAY' THEN json_extract(j, '$[*]') ELSE [j] END) AS doc
+  FROM texts),
+checked AS (
+  SELECT record_id, quarantined_at,
+         CASE WHEN malformed THEN 'MALFORMED_JSON'
+              WHEN TRY_CAST(json_extract_string(doc, '$.order_id') AS BIGINT) IS NULL THEN 'MISSING_ORDER_ID'
+              WHEN TRY_CAST(json_extract_string(doc, '$.updated_at') AS TIMESTAMPTZ) IS NULL THEN 'INVALID_UPDATED_AT' END AS error
+  FROM docs),
+records AS (SELECT record_id, quarantined_at, min(error) AS error FROM checked GROUP BY 1, 2)
+SELECT q.record_id, q.quarantined_at, q.validation_error,
+       CASE WHEN q.is_fixed IS NOT TRUE THEN 'NOT_FIXED' WHEN r.record_id IS NOT NULL AND r.error IS NULL THEN 'REPLAYED'
+            ELSE 'STILL_QUARANTINED' END AS replay_status,
+       r.error AS remaining_error
+FROM quarantined_orders q LEFT JOIN records r ON r.record_id = q.record_id AND r.quarantined_at = q.quarantined_at
+"""

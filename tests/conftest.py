@@ -12,7 +12,8 @@ import pytest
 from riverbed.session import build_session
 
 TABLES = ["order_payloads", "customer_feed", "charges", "stock_levels", "stock_moves", "fx_feed",
-          "locations", "payment_methods", "batch_runs", "file_loads", "query_log", "alerts"]
+          "locations", "payment_methods", "batch_runs", "file_loads", "query_log", "alerts",
+          "quarantined_orders", "lineage_edges", "warehouse_usage", "account_usage"]
 
 
 def data_root() -> str:
