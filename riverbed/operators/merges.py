@@ -248,32 +248,21 @@ def snapshot_by_check(extracts: DataFrame, key: str, extracted_at: str,
     """Versions from consecutive full extracts, opening one only when a tracked column changes.
 
     A key absent from an extract closes at that extract's time and opens a new
-    version if it returns. Columns compare NULL-safely. One pass: the key's
-    presence in each extract comes from a join with the distinct extract times,
-    then windows over (key, time) find where a run of equal values starts.
+    version if it returns. Columns compare NULL-safely. Extracts are numbered,
+    so a gap in a key's numbers is an absence; a version ends at the extract
+    after its last one.
     """
-    times = extracts.select(extracted_at).distinct()
-    keys = extracts.select(key).distinct()
-    # Presence grid: one row per (key, extract) from the key's first extract on.
-    first = extracts.groupBy(key).agg(F.min(extracted_at).alias("_first"))
-    grid = (first.join(times, F.col(extracted_at) >= F.col("_first"))
-                 .drop("_first"))
-    del keys
-    present = extracts.select(key, extracted_at, *tracked).withColumn("_present", F.lit(True))
-    full = grid.join(present, [key, extracted_at], "left")
+    in_time = Window.orderBy(extracted_at)  # one row per extract
+    times = extracts.select(extracted_at).dropna().distinct().select(
+        extracted_at, F.row_number().over(in_time).alias("_n"), F.lead(extracted_at).over(in_time).alias("_next"))
     w = Window.partitionBy(key).orderBy(extracted_at)
-    prev_present = F.lag("_present").over(w)
-    changed = F.lit(False)
+    opens = F.lag("_n").over(w).isNull() | (F.col("_n") > F.lag("_n").over(w) + 1)
     for c in tracked:
-        changed = changed | ~F.col(c).eqNullSafe(F.lag(c).over(w))
-    starts = full.withColumn(
-        "_opens", F.col("_present") & (prev_present.isNull() | changed))
-    ends = starts.withColumn("_closes", F.col("_present").isNull())
-    marks = ends.filter(F.col("_opens") | F.col("_closes"))
-    w2 = Window.partitionBy(key).orderBy(extracted_at)
-    versioned = marks.withColumn("valid_to", F.lead(extracted_at).over(w2))
-    return (versioned.filter(F.col("_opens"))
-                     .select(key, F.col(extracted_at).alias("valid_from"), "valid_to", *tracked))
+        opens = opens | ~F.col(c).eqNullSafe(F.lag(c).over(w))
+    rows = extracts.select(key, extracted_at, *tracked).join(times, extracted_at).withColumn("_opens", opens)
+    rows = rows.withColumn("_version", F.count_if("_opens").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    return (rows.groupBy(key, "_version", *tracked).agg(F.min(extracted_at).alias("valid_from"), F.max_by("_next", "_n").alias("valid_to"))
+                .select(key, "valid_from", "valid_to", *tracked))
 
 
 def change_feed(before: DataFrame, after: DataFrame, key, attrs: Sequence[str]) -> DataFrame:

@@ -17,6 +17,7 @@ from riverbed.operators import quality as q
 from riverbed.operators.governance import filter_by_entitlement, mask_table, publish_columns
 from riverbed.operators.merges import incremental_merge
 from riverbed.plans.customers import late_arriving_customers
+from riverbed.plans.order_cdc import records_in_batches
 from riverbed.sources.sinks import publish
 from riverbed.sources.tables import read_table
 
@@ -246,11 +247,10 @@ def consumer_backlog(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS
     runs = read_table(spark, data_dir, "batch_runs")
     marks = pipeline_watermarks(runs.filter(F.col("pipeline_id").startswith("orders_cdc")), as_of)
     end = ts_lit(as_of)
-    loads = (read_table(spark, data_dir, "order_payloads").filter(F.col("ingestion_timestamp") <= end)
-             .groupBy("ingestion_timestamp").agg(F.count(F.lit(1)).alias("n")))
-    j = marks.join(loads, loads["ingestion_timestamp"] > marks["high_watermark"], "left")
-    agg = j.groupBy("pipeline_id").agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("unread_rows"),
-                                       F.min("ingestion_timestamp").alias("oldest"))
+    rows = read_table(spark, data_dir, "order_payloads").filter(F.col("ingestion_timestamp") <= end)
+    since = marks.select("pipeline_id", F.col("high_watermark").alias("low_watermark"), F.lit(None).cast("timestamp").alias("high_watermark"))
+    unread = records_in_batches(rows, since).groupBy("pipeline_id").agg(F.sum("n").alias("n"), F.min("ingestion_timestamp").alias("oldest"))
+    agg = since.join(unread, "pipeline_id", "left").withColumn("unread_rows", F.coalesce("n", F.lit(0)).cast("bigint"))
     expiry = F.timestamp_add("DAY", F.lit(retention_days), F.col("oldest"))
     return agg.select("pipeline_id", (F.col("unread_rows") > 0).alias("has_unread"), "unread_rows",
                       (seconds_between(end, expiry) / 3600.0).alias("hours_to_expiry"))
