@@ -8,9 +8,11 @@ dart on a text's strips is that coordinate's value. Two texts agree in a
 coordinate with a probability equal to their weighted Jaccard similarity.
 
 Texts that agree in all coordinates of a band are candidates. They are not
-compared pair by pair: each bucket picks a few texts at random and compares the
-others with those, exactly, and what is alike is joined. Buckets whose texts
-are not all in one class do so again, until a whole round joins nothing.
+all compared pair by pair: each bucket picks a few texts at random and compares
+the others with those, exactly, and what is alike is joined. A few such rounds
+leave little to do in large groups. In buckets whose texts are still not all in
+one class, every pair that can be alike is then found by its rarest runs and
+compared, so no two candidates that are alike stay apart.
 """
 
 from __future__ import annotations
@@ -32,8 +34,11 @@ RUN, SIMILARITY = 5, 0.8
 #: Coordinates of a signature, and how many make a band: two texts at the limit share none of 25 bands once in 20,000 cases.
 COORDINATES, BAND = 125, 5
 
-#: Texts of a bucket that the others are compared with in a round.
-PICKS = 6
+#: Texts of a bucket that the others are compared with in a round, and how many rounds there are at most.
+PICKS, ROUNDS = 6, 3
+
+#: Texts with the same run that are compared with others in one task, about.
+SHARED = 1_000
 
 _ODD = 0x9E3779B97F4A7C15
 _INVERSE = pow(_ODD, -1, 1 << 64)
@@ -186,6 +191,35 @@ def components(links: DataFrame) -> DataFrame:
             return labels
 
 
+def _possible_pairs(texts: DataFrame, similarity: float) -> DataFrame:
+    """Pairs of ``texts`` (key, class, runs) of unlike classes, among them all whose sets are as alike as ``similarity``.
+
+    Put the runs of all texts in one order. Two sets that are alike have so
+    many runs in common that the first of these comes early in both, and
+    earlier still in the smaller set. Runs that only one class has are first
+    in that order, then rare ones, so few texts meet.
+    """
+    numbers = pandas_udf(lambda runs: runs.map(lambda x: np.frombuffer(x, dtype=np.int32)), "array<int>")
+    texts = texts.withColumn("size", F.octet_length("runs") / 4)
+    each = texts.select("key", "class", "size", F.explode(numbers("runs")).alias("run"))
+    often = each.groupBy("run").agg(F.count("*").alias("often"), F.min("class").alias("low"), F.max("class").alias("high")).filter("low < high")
+    ranked = (each.join(often.select("run", "often"), "run").groupBy("key", "class", "size")
+              .agg(F.sort_array(F.collect_list(F.struct("often", "run"))).alias("ranked")))
+    ranked = ranked.select("key", "class", "size", (F.col("size") - F.size("ranked")).alias("before"), F.posexplode("ranked").alias("at", "r"))
+    left = F.col("size") - F.col("before") - F.col("at")  # runs from this one on
+    early = ranked.select("key", "class", "size", "r.run", left.alias("left"), F.floor(F.col("r.often") / SHARED).alias("parts"))
+    early = stored(early.filter(F.col("left") >= similarity * F.col("size") - 1e-6), "early-runs")
+
+    both = similarity / (1 + similarity)  # the part of two sizes' sum that alike sets have in common at least
+    small = early.filter(F.col("left") >= 2 * both * F.col("size") - 1e-6).withColumn("part", F.pmod(F.xxhash64("key"), F.col("parts") + 1)).alias("s")
+    large = early.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts")))).alias("l")
+    met = ((F.col("s.run") == F.col("l.run")) & (F.col("s.part") == F.col("l.part")) & (F.col("s.class") != F.col("l.class"))
+           & (F.struct("s.size", "s.key") < F.struct("l.size", "l.key"))
+           & (F.least("s.left", "l.left") >= both * (F.col("s.size") + F.col("l.size")) - 1e-6))
+    return small.join(large, met).select(F.col("s.class").alias("class"), F.col("l.class").alias("other_class"),
+                                         F.col("s.key").alias("a"), F.col("l.key").alias("b")).distinct()
+
+
 def duplicate_classes(texts: DataFrame, similarity: float = SIMILARITY, counted: bool = False) -> tuple[DataFrame, DataFrame]:
     """Find near-duplicates among ``texts`` (row_id, text).
 
@@ -204,13 +238,26 @@ def duplicate_classes(texts: DataFrame, similarity: float = SIMILARITY, counted:
     sets = stored(signed.join(members.select("key").distinct(), "key", "left_semi").groupBy("key").agg(F.first("runs").alias("runs")), "runs")
     alike = pandas_udf(_similarity, "double").asNondeterministic()
     classes = stored(members.select(F.col("key").alias("node"), F.col("key").alias("class")).distinct(), "classes")
-    turn = 0
-    while True:
-        # The class with the smallest key tends to be a bucket's largest. The others' texts are compared with some of
-        # its texts and with one of their own. Buckets with much the same texts pick the same ones.
+
+    def mixed_buckets() -> DataFrame:
         held = members.join(classes.withColumnRenamed("node", "key"), "key")
         mixed = held.groupBy("bucket").agg(F.min("class").alias("main"), F.max("class").alias("high")).filter("main < high")
-        held = held.join(mixed.drop("high"), "bucket")
+        return held.join(mixed.drop("high"), "bucket")
+
+    def joined(pairs: DataFrame) -> DataFrame | None:
+        """The classes after those of alike ``pairs`` are joined; none if no pair is alike."""
+        scored = (pairs.join(sets.select(F.col("key").alias("a"), F.col("runs").alias("x")), "a")
+                  .join(sets.select(F.col("key").alias("b"), F.col("runs").alias("y")), "b"))
+        links = stored(scored.filter(alike("x", "y") >= similarity).select(F.col("class").alias("a"), F.col("other_class").alias("b")).distinct(), "links")
+        if not links.limit(1).count():
+            return None
+        new = components(links).select(F.col("node").alias("class"), F.col("class").alias("new"))
+        return stored(classes.join(new, "class", "left").select("node", F.coalesce("new", "class").alias("class")), "classes")
+
+    for turn in range(ROUNDS):
+        # The class with the smallest key tends to be a bucket's largest. The others' texts are compared with some of
+        # its texts and with one of their own. Buckets with much the same texts pick the same ones.
+        held = mixed_buckets()
         masks = [F.xxhash64(F.lit(turn), F.lit(i)) for i in range(PICKS if turn else 2)]
         inside = F.col("class") == F.col("main")
         picks = [F.min(F.when(inside if i else ~inside, F.col("key").bitwiseXOR(m))).bitwiseXOR(m) for i, m in enumerate(masks)]
@@ -218,14 +265,11 @@ def duplicate_classes(texts: DataFrame, similarity: float = SIMILARITY, counted:
         pairs = held.filter(~inside).join(picked, "bucket").select("key", "class", F.explode("others").alias("other")).distinct()
         pairs = pairs.join(classes.select(F.col("node").alias("other"), F.col("class").alias("other_class")), "other").filter("class != other_class")
         pairs = pairs.select("class", "other_class", F.least("key", "other").alias("a"), F.greatest("key", "other").alias("b")).distinct()
-        scored = (pairs.join(sets.select(F.col("key").alias("a"), F.col("runs").alias("x")), "a")
-                  .join(sets.select(F.col("key").alias("b"), F.col("runs").alias("y")), "b"))
-        links = stored(scored.filter(alike("x", "y") >= similarity).select(F.col("class").alias("a"), F.col("other_class").alias("b")).distinct(), "links")
-        if not links.limit(1).count():
-            return signed.select("row_id", "key"), classes
-        joined = components(links).select(F.col("node").alias("class"), F.col("class").alias("new"))
-        classes = stored(classes.join(joined, "class", "left").select("node", F.coalesce("new", "class").alias("class")), "classes")
-        turn += 1
+        if (new := joined(pairs)) is None:
+            break
+        classes = new
+    apart = mixed_buckets().select("key", "class").distinct().join(sets, "key")
+    return signed.select("row_id", "key"), joined(_possible_pairs(apart, similarity)) or classes
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:

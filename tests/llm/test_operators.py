@@ -72,6 +72,17 @@ def test_token_counts_follow_edits(spark):
     assert out[-1].encoded_chars < len(texts[-1])
 
 
+def _groups(texts):
+    """The first text that each is linked with, by comparing all pairs."""
+    sets = [set(near_duplicates.runs(t or "")[1].tolist()) for t in texts]
+    group = list(range(len(texts)))
+    for a, b in itertools.combinations(range(len(texts)), 2):
+        if len(sets[a] & sets[b]) >= near_duplicates.SIMILARITY * len(sets[a] | sets[b]):
+            old, new = max(group[a], group[b]), min(group[a], group[b])
+            group = [new if g == old else g for g in group]
+    return group
+
+
 def test_near_duplicates_equal_brute_force(spark):
     texts = []
     for i in range(40):
@@ -83,18 +94,28 @@ def test_near_duplicates_equal_brute_force(spark):
                 copy[17 + 30 * j] = f"other{i}{k}{j}"
             texts.append(" ".join(copy))
     texts += [texts[0]] * 5 + [None, "", "one", "One!"]
-    sets = [set(near_duplicates.runs(t or "")[1].tolist()) for t in texts]
-    group = list(range(len(texts)))
-    for a, b in itertools.combinations(range(len(texts)), 2):
-        if len(sets[a] & sets[b]) >= near_duplicates.SIMILARITY * len(sets[a] | sets[b]):
-            old, new = max(group[a], group[b]), min(group[a], group[b])
-            group = [new if g == old else g for g in group]
+    group = _groups(texts)
     got = {r.doc_id: r.class_id for r in near_duplicates.near_duplicates(_docs(spark, texts)).collect()}
     assert got == dict(enumerate(group))
     kept = near_duplicates.without_near_duplicates(_docs(spark, texts))
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(group)) and "score" in kept.columns
 
 
+def test_near_duplicates_in_a_crowd_of_texts_less_alike(spark):
+    template, texts = _text(7, 150).split(), []
+    for i in range(150):  # filled-in forms: texts of two pairs have about 0.7 of their runs in common, those of one pair 0.93
+        r = random.Random(i)
+        form = list(template)
+        for at in r.sample(range(5, 145, 10), 3):
+            form[at] = f"field{i}at{at}"
+        texts.append(" ".join(form))
+        form[r.choice([x for x in range(10, 145, 10)])] = f"other{i}"
+        texts.append(" ".join(form))
+    got = {r.doc_id: r.class_id for r in near_duplicates.near_duplicates(_docs(spark, texts)).collect()}
+    group = _groups(texts)
+    assert got == dict(enumerate(group)) and len(set(group)) > 50
+
+
 def test_dart_signatures_estimate_weighted_similarity():
     items = np.arange(1, 200, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
     a, b = np.full(199, 3.0), np.full(199, 1.5)
