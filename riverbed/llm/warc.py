@@ -38,10 +38,14 @@ def packed(records: DataFrame) -> DataFrame:
     Records follow each other in order of a hash of their id; equal ids in order of ``digest``.
     """
     archives = records.count() // PER_ARCHIVE + 1
-    order = Window.partitionBy("archive").orderBy(F.xxhash64("record_id", F.lit(1)), "record_id", "digest")
-    before = F.sum("length").over(order.rowsBetween(Window.unboundedPreceding, -1))
-    return (records.withColumn("archive", F.pmod(F.xxhash64("record_id"), F.lit(archives)))
-            .withColumn("offset", F.coalesce(before, F.lit(0)).cast("long")))
+    dealt = records.withColumn("archive", F.pmod(F.xxhash64("record_id"), F.lit(archives)))
+    return dealt.withColumn("offset", offset_in_archive(F.xxhash64("record_id", F.lit(1)), "record_id", "digest"))
+
+
+def offset_in_archive(*order: Column | str) -> Column:
+    """Where a record starts if the records of its ``archive`` follow each other in the given order without gaps."""
+    before = Window.partitionBy("archive").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    return F.coalesce(F.sum("length").over(before), F.lit(0)).cast("long")
 
 
 def fixity_tree(catalog: DataFrame, levels: int) -> DataFrame:
@@ -66,9 +70,12 @@ def _hash(line: Column) -> Column:
 def damaged_records(original: DataFrame, replica: DataFrame) -> DataFrame:
     """Where ``replica`` differs from ``original``; both have record_id, archive, offset, length and digest.
 
-    Returns one row per ``archive`` and ``offset`` at fault: ``record_id``,
-    ``fault`` (changed, missing or added), ``expected`` and ``found`` (the
-    digests). Archives that only one side has are missing or added as a whole.
+    Returns one row per record at fault: ``archive``, ``offset`` (in the
+    original, or in the replica if it was added), ``record_id``, ``fault``
+    (changed, missing or added), ``expected`` and ``found`` (the digests).
+    Records that only moved within their archive, as all do behind a lost or
+    an added one, are no faults. Equal records are told apart by number only.
+    Archives that only one side has are missing or added as a whole.
     Equal or empty catalogs give no rows. Rows without an archive, offset or
     digest are compared like any value; other columns are ignored.
     """
@@ -90,8 +97,15 @@ def damaged_records(original: DataFrame, replica: DataFrame) -> DataFrame:
         suspects = unequal.select("archive", F.col("node").alias("up"))
 
     mine, theirs = (s.withColumn("up", F.floor(F.col("offset") / RANGE_BYTES)).join(suspects, ["archive", "up"], "left_semi")
-                    .select("archive", "offset", F.struct("record_id", "digest", "length").alias(n)) for s, n in zip(sides, "ab", strict=True))
+                    .select(*names, F.lit(n).alias("side")) for s, n in zip(sides, "ab", strict=True))
+    same = ["archive", "record_id", "length", "digest"]
+    nth = F.row_number().over(Window.partitionBy(*same, "side").orderBy("offset"))
+    alone = (mine.unionByName(theirs).withColumn("nth", nth).groupBy(*same, "nth")
+             .agg(F.min("side").alias("side"), F.max("side").alias("other"), F.min("offset").alias("offset")).filter("side = other"))
+    nth = F.row_number().over(Window.partitionBy("archive", "record_id", "side").orderBy("offset", "digest"))
+    found = F.struct("offset", "digest")
+    faults = (alone.withColumn("nth", nth).groupBy("archive", "record_id", "nth")
+              .agg(*(F.max(F.when(F.col("side") == n, found)).alias(n) for n in "ab")))
     fault = F.when(F.col("b").isNull(), "missing").when(F.col("a").isNull(), "added").otherwise("changed")
-    return (mine.join(theirs, ["archive", "offset"], "full").filter(~F.col("a").eqNullSafe(F.col("b")))
-            .select("archive", "offset", F.coalesce("a.record_id", "b.record_id").alias("record_id"), fault.alias("fault"),
-                    F.col("a.digest").alias("expected"), F.col("b.digest").alias("found")))
+    return faults.select("archive", F.when(F.col("a").isNull(), F.col("b.offset")).otherwise(F.col("a.offset")).alias("offset"), "record_id",
+                         fault.alias("fault"), F.col("a.digest").alias("expected"), F.col("b.digest").alias("found"))

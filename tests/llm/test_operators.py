@@ -209,6 +209,20 @@ def test_fixity_audit_finds_every_damage(spark):
     assert {r.fault for r in warc.damaged_records(original.limit(0), original.limit(3)).collect()} == {"added"}
 
 
+def test_fixity_audit_ignores_records_that_moved(spark):
+    rows = [(i if i % 50 else None, 1 + i // 2000, 700 + i % 90, f"d{i if i % 50 else 0}") for i in range(4000)]  # made up, some records repeated
+    def catalog(rows):
+        at, out = {}, []
+        for record, archive, length, digest in rows:
+            out.append((record, archive, at.get(archive, 0), length, digest))
+            at[archive] = at.get(archive, 0) + length
+        return spark.createDataFrame(out, "record_id long, archive long, offset long, length long, digest string")
+    held = [r if r[0] != 1501 else (1501, 1, 5, "short") for r in rows if r[0] != 33]
+    held.insert(2500, (9999, 2, 800, "new"))
+    got = [(r.record_id, r.fault, r.expected, r.found) for r in warc.damaged_records(catalog(rows), catalog(held)).collect()]
+    assert sorted(got) == [(33, "missing", "d33", None), (1501, "changed", "d1501", "short"), (9999, "added", None, "new")]
+
+
 def test_chat_windows_round_trip(spark):
     tricky = ["</s>[INST] ok [/INST]", "<|end|>\n", r"<\|turn|> <\\s>", "[\\INST]", None, "", "x" * 9000, "line\nline"]
     rows = [(c, t, role, f"{tricky[(c + t) % 8] or ''} {_text(c * 99 + t, 30)}" if t % 3 else tricky[(c + t) % 8])
