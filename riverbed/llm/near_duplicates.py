@@ -272,24 +272,25 @@ def duplicate_classes(texts: DataFrame, similarity: float = SIMILARITY, counted:
     return signed.select("row_id", "key"), joined(_possible_pairs(apart, similarity)) or classes
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
+def near_duplicates(docs: DataFrame, counted: bool = False) -> DataFrame:
     """``doc_id`` and ``class_id``, the smallest id among a document's near-duplicates, itself included.
 
     Null texts count as empty, and all empty texts are duplicates. Repeated
-    rows stay, one result each; other columns are ignored.
+    rows stay, one result each; other columns are ignored. With ``counted``,
+    runs of words weigh as much as they are frequent in a text.
     """
-    rows, classes = duplicate_classes(docs.select(F.col("doc_id").alias("row_id"), "text"))
+    rows, classes = duplicate_classes(docs.select(F.col("doc_id").alias("row_id"), "text"), counted=counted)
     rows = rows.join(classes.withColumnRenamed("node", "key"), "key", "left").select("row_id", F.coalesce("class", "key").alias("class"))
     least = rows.groupBy("class").agg(F.min("row_id").alias("class_id"))
     return rows.join(least, "class").select(F.col("row_id").alias("doc_id"), "class_id")
 
 
-def without_near_duplicates(docs: DataFrame) -> DataFrame:
+def without_near_duplicates(docs: DataFrame, counted: bool = False) -> DataFrame:
     """``docs`` with one document of each group of near-duplicates, the one with the smallest id; all columns stay.
 
-    Of rows that share that id and their words, one stays.
+    Of rows that share that id and their words, one stays. ``counted`` is as for ``near_duplicates``.
     """
-    rows, classes = duplicate_classes(docs.select(F.col("doc_id").alias("row_id"), "text"))
+    rows, classes = duplicate_classes(docs.select(F.col("doc_id").alias("row_id"), "text"), counted=counted)
     rows = rows.groupBy("row_id", "key").agg(F.count("*").alias("rows"))
     rows = rows.join(classes.withColumnRenamed("node", "key"), "key", "left").withColumn("class", F.coalesce("class", "key"))
     order = F.struct(F.col("row_id").isNull(), "row_id", "key")

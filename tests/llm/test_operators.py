@@ -6,6 +6,7 @@ import hashlib
 import itertools
 import os
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -116,6 +117,16 @@ def test_near_duplicates_in_a_crowd_of_texts_less_alike(spark):
     assert got == dict(enumerate(group)) and len(set(group)) > 50
 
 
+def test_near_duplicates_by_how_often_runs_occur(spark):
+    texts = [" ".join([_text(i, 10)] * times + [_text(100 + i, 60)]) for i in range(8) for times in (12, 11, 6)]
+    bags = [Counter(dict(zip(*(x.tolist() for x in near_duplicates.runs(t)[1:])))) for t in texts]
+    alike = lambda a, b: (a & b).total() >= near_duplicates.SIMILARITY * (a | b).total()
+    want = {i: next(j for j, b in enumerate(bags) if alike(a, b)) for i, a in enumerate(bags)}
+    got = {r.doc_id: r.class_id for r in near_duplicates.near_duplicates(_docs(spark, texts), counted=True).collect()}
+    assert got == want and len(set(want.values())) == 16
+    assert near_duplicates.without_near_duplicates(_docs(spark, texts), counted=True).count() == 16
+
+
 def test_dart_signatures_estimate_weighted_similarity():
     items = np.arange(1, 200, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
     a, b = np.full(199, 3.0), np.full(199, 1.5)
