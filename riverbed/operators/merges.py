@@ -356,22 +356,23 @@ def evolve_columns(target: DataFrame, delta: DataFrame, key, mode: str = "append
     return merged
 
 
-def newer_than_target(source: DataFrame, target: DataFrame, ts: str, target_ts: str | None = None) -> DataFrame:
-    """Source rows strictly after the target's greatest time (after 1900-01-01 when it is empty).
+def newest_time(target: DataFrame, ts: str) -> Column | None:
+    """The greatest ``ts`` of the target as a literal, which Spark can push into a scan; None when there is none."""
+    micros = target.agg(F.max(F.unix_micros(ts))).first()[0]
+    return None if micros is None else F.timestamp_micros(F.lit(micros))
 
-    The bound is a scalar subquery over the target, so only the target's one
-    column is read and the filter reaches the source scan.
-    """
-    floor = F.to_timestamp(F.lit("1900-01-01 00:00:00"))
-    bound = F.coalesce(target.agg(F.max(target_ts or ts)).scalar(), floor)
-    return source.filter(F.col(ts) > bound)
+
+def newer_than_target(source: DataFrame, target: DataFrame, ts: str, target_ts: str | None = None) -> DataFrame:
+    """Source rows strictly after the target's greatest time; every row when the target is empty."""
+    newest = newest_time(target, target_ts or ts)
+    return source if newest is None else source.filter(F.col(ts) > newest)
 
 
 def lookback_filter(source: DataFrame, target: DataFrame, ts: str, hours: int = 72,
                     target_ts: str | None = None) -> DataFrame:
     """Source rows at or after the target's greatest time less ``hours``; every row when it is empty."""
-    bound = target.agg(F.max(target_ts or ts) - F.expr(f"INTERVAL {hours} HOURS")).scalar()
-    return source.filter(bound.isNull() | (F.col(ts) >= bound))
+    newest = newest_time(target, target_ts or ts)
+    return source if newest is None else source.filter(F.col(ts) >= newest - F.expr(f"INTERVAL {hours} HOURS"))
 
 
 def changed_rows(current: DataFrame, incoming: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
