@@ -210,7 +210,8 @@ def fact_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish(fact_orders_from(staged, read_table(spark, data_dir, "customer_feed")), "fact_orders")
 
 
-def fact_sales_from(staged_orders: DataFrame, feed: DataFrame, keep_load_time: bool = False) -> DataFrame:
+def fact_sales_from(staged_orders: DataFrame, feed: DataFrame, keep_source: bool = False) -> DataFrame:
+    """One fact row per staged order; with ``keep_source``, its load time and customer id too."""
     keyed = known_customer_key(staged_orders, feed)
     tax = F.coalesce("tax_price_usd", F.lit(0).cast("decimal(10,2)"))
     cols = [
@@ -219,8 +220,8 @@ def fact_sales_from(staged_orders: DataFrame, feed: DataFrame, keep_load_time: b
         F.col("order_id").alias("degenerate_order_id"),
         F.coalesce(F.col("total_price_usd") - tax, F.lit(0)).cast("decimal(11,2)").alias("net_revenue"),
         tax.cast("decimal(10,2)").alias("tax_amount")]
-    if keep_load_time:
-        cols.append("source_inserted_at")
+    if keep_source:
+        cols += ["source_inserted_at", "customer_id"]
     return keyed.select(*cols)
 
 

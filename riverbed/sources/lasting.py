@@ -9,10 +9,13 @@ replayed runs need no special care, and nothing that is stored is ever rewritten
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 
-def lasting_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def lasting_table(spark: SparkSession, path: str, schema: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """What earlier runs have appended under ``path``; an empty table on the first run."""
-    spark.range(0).selectExpr(f"from_json('', '{schema}') AS row").select("row.*").write.mode("ignore").parquet(path)
+    empty = spark.range(0).selectExpr(f"from_json('', '{schema}') AS row").select("row.*")
+    empty.write.mode("ignore").partitionBy(*partition_by).parquet(path)
     return spark.read.schema(schema).parquet(path)

@@ -11,8 +11,8 @@ import json
 from pyspark.sql import functions as F
 
 from riverbed.operators.merges import lookback_filter, newer_than_target
-from riverbed.plans import milestones, order_cdc, recovery
-from riverbed.plans.orders import order_documents
+from riverbed.plans import marts, milestones, order_cdc, recovery, sales_runs
+from riverbed.plans.orders import order_documents, stage_orders_from
 from riverbed.session import new_run_folder
 from riverbed.sources.lasting import lasting_table
 
@@ -96,3 +96,19 @@ def test_a_failed_batch_changes_nothing_until_it_is_replayed(spark):
     recovery.commit_batches(store, records, recovery.failed_batches(store), replay=True)
     assert store.orders().count() == 1 and [r.status for r in store.batches().collect()] == ["REPLAYED"]
     assert recovery.failed_batches(store).count() == 0
+
+
+def test_sales_runs_equal_a_full_build(spark):
+    orders = [payload(1, "open", 1, 1, customer=7), payload(2, "open", 1, 1, customer=8), payload(1, "open", 3, 5, total=50, customer=8), payload(3, "open", 5, 6, customer=9),
+              payload(4, "open", 1, 9, customer=None), payload(2, "open", 0, 9, row=4, total=3, customer=8)]
+    profiles = [(7, "2025-09-01 01:00:00"), (8, "2025-09-04 01:00:00"), (8, "2025-09-09 01:00:00")]  # customer 8 comes late, 9 never
+    feed = spark.createDataFrame(profiles, "customer_id long, loaded string").withColumn("ingestion_timestamp", F.to_timestamp("loaded"))
+    payloads = landed(spark, orders)
+    want = sorted(marts.fact_sales_from(stage_orders_from(order_documents(payloads)), feed).collect())
+    for ends in ([], [2, 3, 4, 5, 6, 7, 10], [7, 8, 4]):
+        path = new_run_folder(spark, "sales")
+        for end in ends:
+            sales_runs.add_new_sales(payloads, feed, path, dt.datetime(2025, 9, 1) + dt.timedelta(days=end))
+        sales_runs.add_new_sales(payloads, feed, path)
+        assert sorted(sales_runs.sales(sales_runs.stored_sales(spark, path)).collect()) == want
+    assert len(want) == 4

@@ -5,7 +5,6 @@ Made-up rows and files here are built by the tests themselves.
 
 from __future__ import annotations
 
-import datetime as dt
 import json
 import os
 import tempfile
@@ -13,31 +12,13 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from riverbed.plans import customers, lineage, marts, order_cdc, star
+from riverbed.plans import customers, lineage, order_cdc, star
 from riverbed.plans.orders import order_documents
 from riverbed.sources.landing import ingest_csv_by_name, land_json_lines, read_text_lines
 from riverbed.sources.tables import read_table
 from riverbed.streaming.jobs import current_low_stock, stream_land_json, stream_low_stock
 
 
-def test_incremental_runs_equal_set_based_backfill(spark, sf_dir):
-    payloads = read_table(spark, sf_dir, "order_payloads")
-    feed = read_table(spark, sf_dir, "customer_feed")
-    cut = dt.datetime(2025, 12, 20)
-    first = payloads.filter(F.col("ingestion_timestamp") < F.to_timestamp(F.lit(str(cut))))
-    target = marts.fact_sales_from(marts.stage_orders_from(order_documents(first)), feed, keep_load_time=True)
-    target = spark.createDataFrame(target.collect(), target.schema)
-    for day in range(20, 32):
-        end = dt.datetime(2025, 12, day) + dt.timedelta(days=1)
-        target = star.fact_sales_incremental_run(target, payloads, feed, end)
-        target = spark.createDataFrame(target.collect(), target.schema)
-    for day in range(1, 6):
-        target = star.fact_sales_incremental_run(target, payloads, feed, dt.datetime(2026, 1, day + 1))
-        target = spark.createDataFrame(target.collect(), target.schema)
-    backfill = star.fact_sales_incremental(spark, sf_dir, first_cut=cut, last_day=dt.date(2026, 1, 5))
-    assert sorted(target.drop("source_inserted_at").collect()) == sorted(backfill.collect())
-
-
 def test_merge_tables_are_well_formed(spark, sf_dir):
     history = customers.customer_scd2_merge(spark, sf_dir)
     assert customers.duplicate_current_versions_from(history).count() == 0
