@@ -72,14 +72,15 @@ FROM agg
 """
 
 RELOAD_FAILED_FILES = """
-WITH files AS (
-  SELECT DISTINCT file_name FROM file_loads
+WITH moment AS (
+  SELECT max(last_load_time) + INTERVAL 1 MICROSECOND AS as_of FROM file_loads
+  WHERE pipe_name = 'orders_json' AND status = 'LOAD_FAILED' AND file_name IN (SELECT file_name FROM order_payloads)),
+files AS (
+  SELECT DISTINCT file_name FROM file_loads, moment
   WHERE pipe_name = 'orders_json' AND status IN ('LOAD_FAILED', 'PARTIALLY_LOADED')
-    AND last_load_time >= TIMESTAMPTZ '2025-10-01 00:00:00+00' - INTERVAL 24 HOUR
-    AND last_load_time < TIMESTAMPTZ '2025-10-01 00:00:00+00'),
+    AND last_load_time >= as_of - INTERVAL 24 HOUR AND last_load_time < as_of),
 lines AS (SELECT * FROM order_payloads WHERE file_name IN (SELECT file_name FROM files)),
-loaded AS (SELECT DISTINCT file_name, file_row_number FROM lines
-           WHERE ingestion_timestamp < TIMESTAMPTZ '2025-10-01 00:00:00+00')
+loaded AS (SELECT DISTINCT file_name, file_row_number FROM lines, moment WHERE ingestion_timestamp < as_of)
 SELECT file_name, file_row_number, raw_payload AS payload FROM lines l
 WHERE NOT EXISTS (SELECT 1 FROM loaded d WHERE d.file_name = l.file_name AND d.file_row_number = l.file_row_number)
   AND try(json(raw_payload)) IS NOT NULL

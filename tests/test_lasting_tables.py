@@ -11,7 +11,7 @@ import json
 from pyspark.sql import functions as F
 
 from riverbed.operators.merges import lookback_filter, newer_than_target
-from riverbed.plans import marts, milestones, order_cdc, recovery, sales_runs
+from riverbed.plans import ingest, marts, milestones, order_cdc, recovery, sales_runs
 from riverbed.plans.orders import order_documents, stage_orders_from
 from riverbed.session import new_run_folder
 from riverbed.sources.lasting import lasting_table
@@ -112,3 +112,15 @@ def test_sales_runs_equal_a_full_build(spark):
         sales_runs.add_new_sales(payloads, feed, path)
         assert sorted(sales_runs.sales(sales_runs.stored_sales(spark, path)).collect()) == want
     assert len(want) == 4
+
+
+def test_reload_takes_only_lines_that_were_not_loaded(spark, tmp_path):
+    lines = [payload(1, "open", 1, 1), payload(1, "open", 1, 1, row=2), ('{"order_id": 1, "cut', "f1", 3, "2025-09-04 03:00:00"),
+             ("{}", "f1", 2, "2025-09-04 03:00:00"), ("{}", "f1", 4, "2025-09-04 03:00:00"), ("{}", "other", 1, "2025-09-04 03:00:00")]
+    landed(spark, lines).write.parquet(f"{tmp_path}/order_payloads.parquet")
+    loads = [("orders_json", "f1", "LOAD_FAILED", "2025-09-02 04:00:00"), ("orders_json", "not landed", "LOAD_FAILED", "2025-10-02 04:00:00"),
+             ("orders_json", "other", "PARTIALLY_LOADED", "2025-09-01 03:59:59"), ("moves", "other", "LOAD_FAILED", "2025-09-02 03:00:00")]
+    history = spark.createDataFrame(loads, "pipe_name string, file_name string, status string, at string")
+    history.withColumn("last_load_time", F.to_timestamp("at")).write.parquet(f"{tmp_path}/file_loads.parquet")
+    assert [tuple(r) for r in ingest.reload_failed_files(spark, str(tmp_path)).collect()] == [("f1", 4, "{}")]
+    assert ingest.last_failure(history.withColumn("last_load_time", F.to_timestamp("at")).limit(0), landed(spark, lines)) is None
