@@ -18,9 +18,12 @@ from riverbed.functions.keys import HASH_TS_FORMAT, hash_diff, md5_text, unknown
 from riverbed.functions.timing import EPOCH, ts_lit
 from riverbed.operators.merges import (apply_deletes, changed_rows, latest_per_key, scd2_fold,
                                        snapshot_by_timestamp)
+from riverbed.plans import customer_runs
 from riverbed.plans.marts import PROFILE_TIEBREAK, latest_customers
 from riverbed.plans.order_cdc import merge_records
 from riverbed.plans.orders import order_documents
+from riverbed.session import new_run_folder
+from riverbed.sources.lasting import lasting_table
 from riverbed.sources.tables import read_table
 
 TRACKED = ["first_name", "last_name", "email"]
@@ -59,10 +62,13 @@ def customer_history_from(feed: DataFrame, ghosts: DataFrame | None = None) -> D
          .otherwise(version_key("customer_id", "valid_from")))
 
 
-def customer_scd2_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Full type 2 history of customer profiles, one row per version."""
-    hist = customer_history_from(read_table(spark, data_dir, "customer_feed"))
-    return hist.select("surrogate_key", "customer_id", "first_name", "last_name", "email",
+def customer_scd2_merge(spark: SparkSession, data_dir: str, first_cut: dt.datetime = dt.datetime(2025, 10, 1)) -> DataFrame:
+    """Full type 2 history of customer profiles, one row per version, after a run up to ``first_cut`` and one for the rest."""
+    feed, path = read_table(spark, data_dir, "customer_feed"), new_run_folder(spark, "customer_history")
+    for before in (first_cut, None):
+        customer_runs.add_changes(feed, path, daily_changes, before)
+    hist = customer_runs.changes(lasting_table(spark, path, customer_runs.CHANGES))
+    return hist.select(version_key("customer_id", "valid_from").alias("surrogate_key"), "customer_id", "first_name", "last_name", "email",
                        "record_checksum", "valid_from", "valid_to", "is_current")
 
 
@@ -204,10 +210,12 @@ def apply_customer_deletes(spark: SparkSession, data_dir: str, hard: bool = Fals
                       "is_current", "is_deleted")
 
 
-def customer_snapshot_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Timestamp snapshot: each distinct update time of a customer opens a version."""
-    feed = read_table(spark, data_dir, "customer_feed")
-    versions = snapshot_by_timestamp(feed, "customer_id", "updated_at",
+def customer_snapshot_history(spark: SparkSession, data_dir: str, first_cut: dt.datetime = dt.datetime(2025, 10, 1)) -> DataFrame:
+    """Timestamp snapshot: each distinct update time of a customer opens a version. One run up to ``first_cut``, one for the rest."""
+    feed, path = read_table(spark, data_dir, "customer_feed"), new_run_folder(spark, "customer_updates")
+    for before in (first_cut, None):
+        customer_runs.add_updates(feed, path, before)
+    versions = snapshot_by_timestamp(lasting_table(spark, path, feed.schema), "customer_id", "updated_at",
                                      [F.col("ingestion_timestamp"), F.col("email"),
                                       *[F.col(c) for c in PROFILE_TIEBREAK]])
     return versions.select("customer_id", "valid_from", "valid_to", "first_name", "last_name", "email",

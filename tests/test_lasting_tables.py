@@ -10,8 +10,8 @@ import json
 
 from pyspark.sql import functions as F
 
-from riverbed.operators.merges import lookback_filter, newer_than_target
-from riverbed.plans import ingest, marts, milestones, order_cdc, recovery, sales_runs
+from riverbed.operators.merges import lookback_filter, newer_than_target, snapshot_by_timestamp
+from riverbed.plans import customer_runs, customers, ingest, marts, milestones, order_cdc, recovery, sales_runs
 from riverbed.plans.orders import order_documents, stage_orders_from
 from riverbed.session import new_run_folder
 from riverbed.sources.lasting import lasting_table
@@ -124,3 +124,23 @@ def test_reload_takes_only_lines_that_were_not_loaded(spark, tmp_path):
     history.withColumn("last_load_time", F.to_timestamp("at")).write.parquet(f"{tmp_path}/file_loads.parquet")
     assert [tuple(r) for r in ingest.reload_failed_files(spark, str(tmp_path)).collect()] == [("f1", 4, "{}")]
     assert ingest.last_failure(history.withColumn("last_load_time", F.to_timestamp("at")).limit(0), landed(spark, lines)) is None
+
+
+def test_late_profiles_cut_only_the_version_they_fall_into(spark):
+    rows = [(1, "Ann", 1, 1), (1, "Ann", 1, 1), (1, "Anna", 9, 9), (2, "Bo", 2, 2), (1, "Annie", 5, 11), (1, "Anna", 12, 12), (2, "Bob", 1, 12)]
+    at = lambda day: str(dt.datetime(2025, 9, 1) + dt.timedelta(days=day))
+    text = [(c, name, "x", None, at(updated), at(loaded)) for c, name, updated, loaded in rows]
+    feed = spark.createDataFrame(text, "customer_id long, first_name string, last_name string, email string, u string, l string").select(
+        "customer_id", "first_name", "last_name", "email", F.to_timestamp("u").alias("updated_at"), F.to_timestamp("l").alias("ingestion_timestamp"))
+    for ends in ([], [2, 3, 10, 12, 13], [10]):
+        changed, updated = new_run_folder(spark, "changes"), new_run_folder(spark, "updates")
+        for end in [*ends, None, None]:  # the last run finds nothing new
+            before = end and dt.datetime(2025, 9, 1) + dt.timedelta(days=end)
+            customer_runs.add_changes(feed, changed, customers.daily_changes, before)
+            customer_runs.add_updates(feed, updated, before)
+        history = customer_runs.changes(lasting_table(spark, changed, customer_runs.CHANGES))
+        got = sorted((r.customer_id, r.first_name, r.valid_from.day - 1, r.is_current) for r in history.collect())
+        assert got == [(1, "Ann", 1, False), (1, "Anna", 9, True), (2, "Bo", 2, True)]  # older or unchanged profiles open nothing
+        versions = snapshot_by_timestamp(lasting_table(spark, updated, feed.schema), "customer_id", "updated_at")
+        spans = sorted((r.customer_id, r.first_name, r.valid_from.day - 1, r.valid_to and r.valid_to.day - 1) for r in versions.collect())
+        assert spans == [(1, "Ann", 1, 5), (1, "Anna", 9, 12), (1, "Anna", 12, None), (1, "Annie", 5, 9), (2, "Bo", 2, None), (2, "Bob", 1, 2)]
