@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 from riverbed.functions.timing import boundary_diff, seconds_between, ts_lit, whole_seconds_between
 from riverbed.operators import quality as q
 from riverbed.operators.governance import filter_by_entitlement, mask_table, publish_columns
-from riverbed.operators.merges import incremental_merge
+from riverbed.operators.merges import latest_per_key
 from riverbed.plans.customers import late_arriving_customers
 from riverbed.plans.order_cdc import records_in_batches
+from riverbed.session import new_run_folder
+from riverbed.sources.lasting import append_missing
 from riverbed.sources.sinks import publish
 from riverbed.sources.tables import read_table
 
@@ -170,28 +172,33 @@ def watermark_freshness(spark: SparkSession, data_dir: str, as_of: dt.datetime =
                          .alias("status"))
 
 
-def sla_alerts(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
-    """One CRITICAL alert per breached pipeline unless an unresolved SLA alert for it exists."""
+def _raise_alerts(spark: SparkSession, data_dir: str, found: DataFrame, raised: str | None) -> DataFrame:
+    """Append an alert for each of ``found`` that has no unresolved one, and return the new alerts.
+
+    ``raised`` is the folder of the alerts raised by earlier runs, which are unresolved still.
+    """
+    same = ["pipeline_id", "alert_type"]
+    still_open = read_table(spark, data_dir, "alerts").filter(~F.col("is_resolved")).select(*same)
+    return append_missing(found.join(still_open, same, "left_anti"), raised or new_run_folder(spark, "alerts"), same, "new_alerts")
+
+
+def sla_alerts(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF, raised: str | None = None) -> DataFrame:
+    """One CRITICAL alert per breached pipeline unless an unresolved SLA alert for it exists; a second run with ``raised`` gives none."""
     breached = watermark_freshness(spark, data_dir, as_of).filter(F.col("status") == "BREACH")
-    open_alerts = read_table(spark, data_dir, "alerts").filter(
-        (F.col("alert_type") == "SLA_BREACH") & ~F.col("is_resolved") & F.col("pipeline_id").isNotNull())
-    new = breached.join(open_alerts.select("pipeline_id"), "pipeline_id", "left_anti")
-    raised = new.select("pipeline_id", F.lit("SLA_BREACH").alias("alert_type"),
-                        F.lit("CRITICAL").alias("severity"), ts_lit(as_of).alias("created_at"))
-    return publish(raised, "new_alerts")
+    found = breached.select("pipeline_id", F.lit("SLA_BREACH").alias("alert_type"),
+                            F.lit("CRITICAL").alias("severity"), ts_lit(as_of).alias("created_at"))
+    return _raise_alerts(spark, data_dir, found, raised)
 
 
-def ghost_alerts(spark: SparkSession, data_dir: str, limit: int = 500) -> DataFrame:
-    """One HIGH alert when the customer dimension holds more than ``limit`` current placeholders."""
+def ghost_alerts(spark: SparkSession, data_dir: str, limit: int = 500, raised: str | None = None) -> DataFrame:
+    """One HIGH alert when the customer dimension holds more than ``limit`` current placeholders; a second run with ``raised`` gives none."""
     dim = late_arriving_customers(spark, data_dir)
     ghosts = dim.agg(F.count_if(F.col("is_current") & (F.col("source_system") == "INFERRED_GHOST"))
                      .alias("ghosts"))
-    candidate = ghosts.filter(F.col("ghosts") > limit).select(
+    found = ghosts.filter(F.col("ghosts") > limit).select(
         F.lit("dim_customer").alias("pipeline_id"), F.lit("GHOST_THRESHOLD").alias("alert_type"),
         F.lit("HIGH").alias("severity"), "ghosts")
-    open_alerts = read_table(spark, data_dir, "alerts").filter(
-        (F.col("alert_type") == "GHOST_THRESHOLD") & ~F.col("is_resolved"))
-    return publish(candidate.join(open_alerts.select("pipeline_id"), "pipeline_id", "left_anti"), "new_alerts")
+    return _raise_alerts(spark, data_dir, found, raised)
 
 
 def pending_alerts(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
@@ -204,8 +211,13 @@ def pending_alerts(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame
     return pending.withColumn("unresolved_total", total)
 
 
-def daily_batch_rollup(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
-    """Yesterday's runs per pipeline: runs, failures, row sums and mean duration."""
+def daily_batch_rollup(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF, metrics: str | None = None) -> DataFrame:
+    """Yesterday's runs per pipeline: runs, failures, row sums and mean duration.
+
+    ``metrics`` is the folder of the daily metrics, which last between runs. A
+    run appends its rows; of each day and pipeline the latest ones count, so
+    a rerun adds nothing. Returns the metrics of all days.
+    """
     day = (as_of.date() - dt.timedelta(days=1))
     runs = read_table(spark, data_dir, "batch_runs").filter(F.to_date("execution_start_time") == F.lit(day))
     secs = whole_seconds_between("execution_start_time", "execution_end_time")
@@ -216,8 +228,9 @@ def daily_batch_rollup(spark: SparkSession, data_dir: str, as_of: dt.datetime =
         F.avg(secs).cast("double").alias("mean_seconds"))
     rollup = agg.select(F.lit(day).alias("day"), "pipeline_id", "runs", "failures", "rows_extracted",
                         "rows_inserted", "rows_updated", "mean_seconds")
-    metrics = spark.createDataFrame([], rollup.schema)
-    return publish(incremental_merge(metrics, rollup, ["day", "pipeline_id"]), "daily_batch_metrics")
+    metrics = metrics or new_run_folder(spark, "daily_batch_metrics")
+    rollup.withColumn("written_at", F.current_timestamp()).write.mode("append").parquet(metrics)
+    return latest_per_key(spark.read.parquet(metrics), ["day", "pipeline_id"], ["written_at"]).drop("written_at")
 
 
 def failed_batches(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
@@ -370,10 +383,10 @@ REGION_GRANTS = [("ANALYST_EU", "EU"), ("ANALYST_EU", "EU"), ("ANALYST_NA", "NA"
 
 
 def mask_customer_pii(spark: SparkSession, data_dir: str, role: str = "ANALYST_ROLE") -> DataFrame:
-    """Customer contact columns masked for a non-exempt role."""
+    """Customer contact columns masked for a non-exempt role, published for its queries to read instead of the source."""
     feed = read_table(spark, data_dir, "customer_feed").select(
         "customer_id", "updated_at", "email", "phone", "card_number")
-    return mask_table(feed, CUSTOMER_TAGS, role)
+    return publish(mask_table(feed, CUSTOMER_TAGS, role), "masked_customers")
 
 
 def filter_customers_by_entitlement(spark: SparkSession, data_dir: str, role: str = "ANALYST_EU") -> DataFrame:

@@ -21,6 +21,7 @@ from riverbed.operators.lookups import checked_broadcast
 from riverbed.operators.merges import first_per_key, merge_latest
 from riverbed.plans.orders import order_documents
 from riverbed.session import new_run_folder
+from riverbed.sources.lasting import lasting_table
 from riverbed.sources.tables import read_table
 
 SOURCE_SYSTEM = "SHOPIFY_ORDERS"
@@ -183,17 +184,34 @@ def reprocess_from_watermark(spark: SparkSession, data_dir: str,
     equals the table before the rollback.
     """
     check_recoverable(read_table(spark, data_dir, "batch_runs"), pipeline)
-    log = spark.createDataFrame([(pipeline, "ROLLBACK_WATERMARK", t.strftime("%Y-%m-%d %H:%M:%S"))],
-                                "pipeline_id string, action string, reset_to string") \
-        .select("pipeline_id", "action", F.to_timestamp("reset_to").alias("reset_to"),
-                F.current_timestamp().alias("logged_at"))
-    _write(log, spark, "recovery_log")
+    log_recovery(spark.range(1).select(F.lit("ROLLBACK_WATERMARK").alias("action"), F.lit(pipeline).alias("scope"), ts_lit(t).alias("reset_to")))
     docs = order_documents(read_table(spark, data_dir, "order_payloads"))
     state = rebuild_from(docs)
     since = merge_records(docs).filter(F.col("ingestion_timestamp") > ts_lit(t))
     return merge_batch(state, since).select(*CURATED_COLUMNS)
 
 
+def log_recovery(entries: DataFrame) -> None:
+    """Write recovery log ``entries``: ``action``, ``scope`` and whatever else is known."""
+    _write(entries.withColumn("logged_at", F.current_timestamp()), entries.sparkSession, "recovery_log")
+
+
+def replayed_table(before: DataFrame, records: DataFrame, action: str, scope: str, **merge) -> DataFrame:
+    """Merge ``records`` into the table ``before`` and write the result, a ledger row with what changed, and a recovery log entry."""
+    spark = before.sparkSession
+    before = spark.read.parquet(_write(before, spark, "curated_orders_before_replay"))
+    after = merge_batch(before, records, update_cols=REPLAY_UPDATES, **merge).select(*CURATED_COLUMNS)
+    after = spark.read.parquet(_write(after, spark, "curated_orders_after_replay"))
+    row = lambda c: F.struct(*CURATED_COLUMNS).alias(c)
+    pairs = after.select("order_id", row("new")).join(before.select("order_id", row("old")), "order_id", "left")
+    ledger = pairs.agg(F.count_if(F.col("old").isNull()).alias("rows_inserted"),
+                       F.count_if(F.col("old").isNotNull() & ~F.col("new").eqNullSafe(F.col("old"))).alias("rows_updated"))
+    about = [F.lit(action).alias("action"), F.lit(scope).alias("scope")]
+    _write(ledger.select(*about, F.lit("REPLAYED").alias("status"), "*"), spark, "replay_ledger")
+    log_recovery(spark.range(1).select(*about))
+    return after
+
+
 REPLAY_CUT = dt.datetime(2025, 10, 1)
 
 
@@ -205,14 +223,13 @@ def replay_order_range(spark: SparkSession, data_dir: str,
 
     Inserted orders are marked as replayed; an existing order takes the replay
     winner's status, amount, delete flag and time only when it is newer (or
-    equal, with ``repair``).
+    equal, with ``repair``). The table, a ledger row and a recovery log entry are written.
     """
     docs = order_documents(read_table(spark, data_dir, "order_payloads"))
     state = rebuild_from(docs.filter(F.col("ingestion_timestamp") < ts_lit(REPLAY_CUT)))
     records = merge_records(docs).filter(
         F.col("updated_at").between(ts_lit(start), ts_lit(end)))
-    return merge_batch(state, records, repair=repair, update_cols=REPLAY_UPDATES,
-                       insert_source=REPLAY_SOURCE).select(*CURATED_COLUMNS)
+    return replayed_table(state, records, "REPLAY_RANGE", f"{start} to {end}", repair=repair, insert_source=REPLAY_SOURCE)
 
 
 def replay_order_file(spark: SparkSession, data_dir: str,
@@ -231,8 +248,7 @@ def replay_order_file(spark: SparkSession, data_dir: str,
     docs = order_documents(payloads)
     state = rebuild_from(docs.filter(F.col("ingestion_timestamp") < ts_lit(REPLAY_CUT)))
     records = merge_records(docs).join(F.broadcast(pick), "file_name", "left_semi")
-    return merge_batch(state, records, update_cols=REPLAY_UPDATES,
-                       insert_source=FILE_REPLAY_SOURCE).select(*CURATED_COLUMNS)
+    return replayed_table(state, records, "REPLAY_FILE", str(pick.first()), insert_source=FILE_REPLAY_SOURCE)
 
 
 def failed_order_batches(ledger: DataFrame) -> DataFrame:
@@ -260,27 +276,36 @@ def records_in_batches(records: DataFrame, batches: DataFrame) -> DataFrame:
     return keyed.join(days, "_day").filter(cond).drop("_day")
 
 
-def replay_failed_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+def replay_failed_batches(spark: SparkSession, data_dir: str, replays: str | None = None) -> DataFrame:
     """Replay FAILED order batches: merge their rows again and mark them REPLAYED.
 
-    Writes the merged curated table and the ledger with those batches marked;
-    returns one row per accepted batch with the number of records it covered.
+    ``replays`` is the folder of the table of replayed batches, which lasts
+    between runs: a second run with it finds no batch to replay. Writes the
+    merged curated table, the ledger with those batches marked and a recovery log
+    entry for each; returns one row per accepted batch with the number of
+    records it covered.
     """
     ledger = read_table(spark, data_dir, "batch_runs")
-    batches = failed_order_batches(ledger).select("batch_id", "pipeline_id", "low_watermark",
-                                                  "high_watermark")
-    docs = order_documents(read_table(spark, data_dir, "order_payloads"))
+    replays = replays or new_run_folder(spark, "replayed_batches")
+    done = lasting_table(spark, replays, "batch_id string, pipeline_id string, status string, records bigint")
+    batches = (failed_order_batches(ledger).join(done, "batch_id", "left_anti")
+               .select("batch_id", "pipeline_id", "low_watermark", "high_watermark"))
+    docs = order_documents(read_table(spark, data_dir, "order_payloads")).drop("doc")
+    docs = spark.read.schema(docs.schema).parquet(_write(docs, spark, "order_documents"))
     records = merge_records(docs)
     counted = records_in_batches(records, batches)
     per_batch = (batches.join(counted.groupBy("batch_id").agg(F.sum("n").alias("records")),
                               "batch_id", "left")
                  .select("batch_id", "pipeline_id", F.lit("REPLAYED").alias("status"),
                          F.coalesce("records", F.lit(0)).cast("bigint").alias("records")))
+    per_batch = spark.read.parquet(_write(per_batch, spark, "batches_of_replay"))
     loads = counted.select("ingestion_timestamp").distinct()
     replayed = records.join(checked_broadcast(loads), "ingestion_timestamp", "left_semi")
-    state = rebuild_from(docs)
-    _write(merge_batch(state, replayed).select(*CURATED_COLUMNS), spark, "curated_orders_replayed")
-    marked = ledger.join(batches.select("batch_id", F.lit(True).alias("_hit")), "batch_id", "left") \
+    _write(merge_batch(rebuild_from(docs), replayed).select(*CURATED_COLUMNS), spark, "curated_orders_replayed")
+    log_recovery(per_batch.select(F.lit("REPLAY_BATCH").alias("action"), F.col("batch_id").alias("scope"), "records"))
+    per_batch.write.mode("append").parquet(replays)
+    marks = lasting_table(spark, replays, per_batch.schema).select("batch_id", F.lit(True).alias("_hit")).distinct()
+    marked = ledger.join(marks, "batch_id", "left") \
         .withColumn("status", F.when(F.col("_hit"), F.lit("REPLAYED")).otherwise(F.col("status"))) \
         .drop("_hit")
     _write(marked, spark, "batch_ledger_replayed")

@@ -15,7 +15,9 @@ from pyspark.sql.window import Window
 from riverbed.functions.keys import HASH_TS_FORMAT
 from riverbed.operators.lookups import (apply_fallback, checked_broadcast, lookup_small,
                                         resolve_hierarchy, resolve_surrogate_key, temporal_join)
-from riverbed.operators.merges import change_feed, incremental_append, merge_scd1, snapshot_by_check
+from riverbed.operators.merges import change_feed, merge_scd1, snapshot_by_check
+from riverbed.session import new_run_folder
+from riverbed.sources.lasting import append_missing
 from riverbed.sources.sinks import publish
 from riverbed.plans.marts import stage_payments_from
 from riverbed.plans.orders import order_documents, stage_orders_from
@@ -119,19 +121,21 @@ def category_parent_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def currency_scd1_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Currency rates as type 1: latest rate per currency, soft deletes, revival on insert."""
+    """Currency rates as type 1: latest rate per currency, soft deletes, revival on insert; written."""
     feed = read_table(spark, data_dir, "fx_feed")
-    return merge_scd1(None, feed, "currency_code", "conversion_rate", "seq", "action", "changed_at")
+    return publish(merge_scd1(None, feed, "currency_code", "conversion_rate", "seq", "action", "changed_at"), "currencies")
 
 
-def customer_segment_trail(spark: SparkSession, data_dir: str, vip: int = 1000, active: int = 100) -> DataFrame:
+def customer_segment_trail(spark: SparkSession, data_dir: str, vip: int = 1000, active: int = 100, trail: str | None = None) -> DataFrame:
     """Append-only trail of customer segment changes along each customer's order history.
 
     The running spend per customer is split into hour buckets: a prefix sum
     over a customer's buckets (few per customer) plus a running sum inside each
     bucket. A hot customer is therefore spread over many small window
     partitions. The previous step's spend is this step's minus its own amount,
-    so a change needs no second window.
+    so a change needs no second window. ``trail`` is the folder of the trail,
+    which lasts between runs: only changes that it lacks are appended, and
+    all of it is returned.
     """
     feed = read_table(spark, data_dir, "customer_feed")
     staged = stage_orders_from(order_documents(read_table(spark, data_dir, "order_payloads")))
@@ -161,6 +165,6 @@ def customer_segment_trail(spark: SparkSession, data_dir: str, vip: int = 1000,
     now, before = segment(F.col("running")), segment(F.col("running") - F.col("amount"))
     changes = steps.filter(F.col("first_step") | (now != before)).select(
         "customer_id", now.alias("customer_segment"), F.col("created_at_utc").alias("changed_at"))
-    trail = spark.createDataFrame([], changes.schema)
-    return publish(incremental_append(trail, changes, ["customer_id", "changed_at", "customer_segment"]),
-                   "customer_segment_trail")
+    trail = trail or new_run_folder(spark, "customer_segment_trail")
+    append_missing(changes, trail, ["customer_id", "changed_at", "customer_segment"], "segment_changes")
+    return spark.read.schema(changes.schema).parquet(trail)

@@ -7,14 +7,16 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import os
 
 from pyspark.sql import functions as F
 
 from riverbed.operators.merges import lookback_filter, newer_than_target, snapshot_by_timestamp
-from riverbed.plans import customer_runs, customers, ingest, marts, milestones, order_cdc, recovery, sales_runs
+from riverbed.plans import customer_runs, customers, ingest, marts, milestones, operations, order_cdc, recovery, reference, sales_runs
 from riverbed.plans.orders import order_documents, stage_orders_from
 from riverbed.session import new_run_folder
 from riverbed.sources.lasting import lasting_table
+from tests.conftest import data_root
 
 
 def payload(order, status, updated, loaded, row=1, total=10, customer=1):
@@ -144,3 +146,19 @@ def test_late_profiles_cut_only_the_version_they_fall_into(spark):
         versions = snapshot_by_timestamp(lasting_table(spark, updated, feed.schema), "customer_id", "updated_at")
         spans = sorted((r.customer_id, r.first_name, r.valid_from.day - 1, r.valid_to and r.valid_to.day - 1) for r in versions.collect())
         assert spans == [(1, "Ann", 1, 5), (1, "Anna", 9, 12), (1, "Anna", 12, None), (1, "Annie", 5, 9), (2, "Bo", 2, None), (2, "Bob", 1, 2)]
+
+
+def test_second_runs_add_nothing(spark, tmp_path):
+    data = os.path.join(data_root(), "odd")
+    alerts, ghosts, metrics, trail, replays = (f"{tmp_path}/{name}" for name in ("alerts", "ghosts", "metrics", "trail", "replays"))
+    assert operations.sla_alerts(spark, data, raised=alerts).count() > 0
+    assert operations.sla_alerts(spark, data, raised=alerts).count() == 0
+    assert [r.pipeline_id for r in operations.ghost_alerts(spark, data, limit=0, raised=ghosts).collect()] == ["dim_customer"]
+    assert operations.ghost_alerts(spark, data, limit=0, raised=ghosts).count() == 0
+    once = sorted(operations.daily_batch_rollup(spark, data, metrics=metrics).collect())
+    assert once and sorted(operations.daily_batch_rollup(spark, data, metrics=metrics).collect()) == once
+    assert len(operations.daily_batch_rollup(spark, data, operations.AS_OF - dt.timedelta(days=1), metrics).collect()) > len(once)
+    changes = sorted(reference.customer_segment_trail(spark, data, trail=trail).collect())
+    assert changes and sorted(reference.customer_segment_trail(spark, data, trail=trail).collect()) == changes
+    assert order_cdc.replay_failed_batches(spark, data, replays).count() > 0
+    assert order_cdc.replay_failed_batches(spark, data, replays).count() == 0
