@@ -1,64 +1,83 @@
 """Interleaving sources so that each keeps its target share at every point of the mix.
 
-Each source is a periodic task that needs a fixed share of the slots. Its
-``n``-th block is released at slot ``floor(n / weight)`` and due at
-``ceil((n + 1) / weight)``; each slot goes to the released block that is due
-first. Every source is then within one block of its exact share all the time.
-With weights in whole ``QUANTA``-ths the schedule repeats after ``QUANTA``
-slots, so one cycle is worked out once and every row's place follows from
-arithmetic, whatever the size of the corpus.
+Each source is a periodic task that needs a fixed share of the slots, and a
+slot goes to the block that is due first. For two tasks this schedule has a closed
+form: with a share ``p``, the ``n``-th block is released and due so that it takes
+the slot in which ``p`` times the slots so far passes ``n + 1/2``. Sources are
+therefore put together two by two, the two with the smallest weights first, until
+one task is left: each pair shares the slots of the task that it forms. So the slot of
+any block follows from its number by arithmetic, with the exact weights, whatever
+the number of sources or the size of the corpus.
+
+A pair puts a task off by half a slot at most, and of that, two thirds at most go
+on to the tasks that it is made of unless they are sources. So a source is never
+two slots from its exact share. A slot holds half a block at most: that makes less than one.
 """
 
 from __future__ import annotations
 
 import heapq
-from collections import Counter
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from riverbed.llm.stored import stored
 from riverbed.sources.tables import read_table
 
-#: Weights are read in steps of one part in so many.
-QUANTA = 10_000
+#: Precision of the smaller weight of a pair. Slots, times twice this, must fit 64 bits: 2 ** 38 blocks.
+PRECISION = 1 << 24
 
 #: Rows of one source that are numbered in one task, on average.
 RUN = 20_000
 
+#: One pairing as seen from one side: whether it is the lighter one, and the weights of the lighter and the heavier side.
+Step = tuple[bool, int, int]
 
-def quantized(weights: Mapping[str | None, float]) -> dict[str | None, int]:
-    """Weights as whole numbers that sum to ``QUANTA``, each at least 1, by largest remainder."""
-    if any(w <= 0 for w in weights.values()) or len(weights) > QUANTA:
-        raise ValueError(f"weights must be positive, for at most {QUANTA} sources")
+#: The slot of block ``nth_block``, found from pair to pair along a source's ``path``; :func:`slot_of` says the same.
+SLOT = """aggregate(path, nth_block, (n, pair) -> IF(pair.lighter,
+    ((2 * n + 1) * (pair.light + pair.heavy) + 2 * pair.light - 1) div (2 * pair.light) - 1,
+    n + ((2 * n + 1) * pair.light + pair.heavy) div (2 * pair.heavy)))"""
+
+
+def slot_of(block: int, path: list[Step]) -> int:
+    """The slot of a source's block, both numbered from 0."""
+    for lighter, light, heavy in path:
+        if lighter:
+            block = -(-(2 * block + 1) * (light + heavy) // (2 * light)) - 1
+        else:
+            block += ((2 * block + 1) * light + heavy) // (2 * heavy)
+    return block
+
+
+def blocks_before(slot: int, path: list[Step]) -> int:
+    """How many blocks of a source come before ``slot``."""
+    for lighter, light, heavy in reversed(path):
+        few = (2 * slot * light + light + heavy) // (2 * (light + heavy))
+        slot = few if lighter else slot - few
+    return slot
+
+
+def paths(weights: Mapping[str, float]) -> dict[str, list[Step]]:
+    """For each source, the pairings between its own blocks and the slots of the mix."""
+    if any(not 0 < w < float("inf") for w in weights.values()):
+        raise ValueError("weights must be positive")
     total = sum(weights.values())
-    exact = {s: w / total * QUANTA for s, w in weights.items()}
-    shares = {s: max(1, int(x + 1e-9)) for s, x in exact.items()}
-    order = sorted(exact, key=lambda s: (shares[s] - exact[s], str(s)))
-    while (missing := QUANTA - sum(shares.values())) > 0:
-        for s in order[:missing]:
-            shares[s] += 1
-    while sum(shares.values()) > QUANTA:
-        shares[max(shares, key=lambda s: (shares[s] - exact[s] if shares[s] > 1 else -1, str(s)))] -= 1
-    return shares
-
-
-def cycle(shares: Mapping[str | None, int]) -> list[tuple[str | None, int, int]]:
-    """One cycle of the schedule: (source, number of the block in the cycle, slot), earliest deadline first."""
-    total = sum(shares.values())
-    order = sorted(shares, key=str)
-    released: dict[int, list[int]] = {}
-    for i, s in enumerate(order):
-        released.setdefault(0, []).append(i)
-    done, due, out = [0] * len(order), [], []
-    for slot in range(total):
-        for i in released.pop(slot, ()):
-            heapq.heappush(due, (-(-(done[i] + 1) * total // shares[order[i]]), i))
-        _, i = heapq.heappop(due)
-        out.append((order[i], done[i], slot))
-        done[i] += 1
-        if done[i] < shares[order[i]]:
-            released.setdefault(max(slot + 1, done[i] * total // shares[order[i]]), []).append(i)
+    tasks = [(w / total, i, i) for i, w in enumerate(weights.values())]
+    heapq.heapify(tasks)
+    above: dict[int, tuple[int, Step]] = {}
+    while len(tasks) > 1:
+        (light, _, a), (heavy, _, b) = heapq.heappop(tasks), heapq.heappop(tasks)
+        pair = len(weights) + len(above) // 2
+        sides = PRECISION, round(min(heavy / light, 2.0**36) * PRECISION)
+        above[a], above[b] = (pair, (True, *sides)), (pair, (False, *sides))
+        heapq.heappush(tasks, (light + heavy, pair, pair))
+    out = {}
+    for i, source in enumerate(weights):
+        out[source], at = [], i
+        while at in above:
+            at, step = above[at]
+            out[source].append(step)
     return out
 
 
@@ -91,7 +110,9 @@ def mix(docs: DataFrame, weights: Mapping[str | None, float] | None = None, powe
     the weights are the sources' sizes to the given ``power``. The mix ends
     when every source has been read in full at least once: sources with a
     weight above their share of the corpus start over and go on, so no
-    document is left out. ``block`` documents of a source follow each other.
+    document is left out. At every point of the mix each source is within
+    ``block`` documents of its target; up to half as many follow each other,
+    or as many as the smallest source has, so that none is repeated just to fill up.
 
     Returns the document's own columns in ``row``, ``epoch`` (how often the
     source had been read before, from 0) and ``position``, which orders the mix. Positions of a
@@ -102,36 +123,28 @@ def mix(docs: DataFrame, weights: Mapping[str | None, float] | None = None, powe
     rows = docs.select(F.struct("*").alias("row"), F.col(key).alias("row_key"), F.col(source).alias("source_name"),
                        F.coalesce(F.concat(F.lit("="), F.col(source).cast("string")), F.lit("none")).alias("source_key"))
     sizes = {r["source_key"]: (r["source_name"], r["n"]) for r in rows.groupBy("source_key", "source_name")
-             .agg(F.count("*").alias("n")).limit(QUANTA + 1).collect()}
+             .agg(F.count("*").alias("n")).collect()}  # a row for each source
     if weights is None:
-        shares = quantized(tempered({k: n for k, (_, n) in sizes.items()}, power)) if sizes else {}
+        targets = tempered({k: n for k, (_, n) in sizes.items()}, power)
     else:
         if unknown := [name for name, _ in sizes.values() if name not in weights]:
             raise ValueError(f"no weight for sources {unknown[:5]}")
-        by_name = {name: k for k, (name, _) in sizes.items()}
-        shares = quantized({by_name[s]: w for s, w in weights.items() if s in by_name}) if sizes else {}
-    plan = cycle(shares) if sizes else []
+        targets = {k: weights[name] for k, (name, _) in sizes.items()}
+    plan, run = paths(targets), max(1, min([block // 2, *(n for _, n in sizes.values())]))
 
     # Slots until the last block of the source that takes longest has been read.
-    place = {(s, n): slot for s, n, slot in plan}
-    blocks = {s: -(-n // block) for s, (_, n) in sizes.items()}
-    ends = {s: (b - 1) // shares[s] * QUANTA + place[s, (b - 1) % shares[s]] + 1 for s, b in blocks.items()}
-    slots = max(ends.values(), default=0)
-    session = docs.sparkSession
-    begun = Counter(s for s, _, slot in plan if slot < slots % QUANTA)
-    limits = [(s, shares[s], n, block * (slots // QUANTA * shares[s] + begun[s])) for s, (_, n) in sizes.items()]
-    limits = session.createDataFrame(limits, "source_key string, share long, size long, room long")
-    places = session.createDataFrame(plan, "source_key string, turn long, slot long")
+    slots = max((slot_of((n - 1) // run, plan[s]) + 1 for s, (_, n) in sizes.items()), default=0)
+    limits = [(s, plan[s], n, run * blocks_before(slots, plan[s])) for s, (_, n) in sizes.items()]
+    # Written, so that the planner knows its size and sends it to all tasks only if it is small.
+    limits = stored(docs.sparkSession.createDataFrame(
+        limits, "source_key string, path array<struct<lighter:boolean,light:long,heavy:long>>, size long, room long"), "source-paths")
 
     numbered = _numbered(rows, sum(n for _, n in sizes.values()))
     copies = F.explode(F.sequence(F.lit(0).cast("long"), F.greatest(F.lit(0), F.floor((F.col("room") - 1 - F.col("nth")) / F.col("size")))))
-    placed = (numbered.join(F.broadcast(limits), "source_key").select("*", copies.alias("epoch"))
+    placed = (numbered.join(limits, "source_key").select("*", copies.alias("epoch"))
               .withColumn("run", F.col("epoch") * F.col("size") + F.col("nth"))
-              .withColumn("nth_block", F.floor(F.col("run") / block))
-              .withColumn("turn", F.col("nth_block") % F.col("share"))
-              .join(F.broadcast(places), ["source_key", "turn"]))
-    at = (F.floor(F.col("nth_block") / F.col("share")) * QUANTA + F.col("slot")) * block + F.col("run") % block
-    return placed.select("row", "epoch", at.alias("position"))
+              .withColumn("nth_block", F.floor(F.col("run") / run)))
+    return placed.select("row", "epoch", (F.expr(SLOT) * run + F.col("run") % run).alias("position"))
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:

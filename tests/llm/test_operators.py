@@ -160,12 +160,36 @@ def test_mix_stays_within_one_block_of_its_weights(spark, weights):
     for r in out:
         seen[r.source] += 1
         for s, w in weights.items():
-            assert abs(seen[s] - (r.position + 1) * w / total) < 1.1  # weights are rounded to 1 / QUANTA
+            assert abs(seen[s] - (r.position + 1) * w / total) < 1.1
     with pytest.raises(ValueError):
         mixing.mix(docs, {"a": 1.0})
     assert mixing.mix(docs.limit(0)).count() == 0
 
 
+def test_mix_follows_exact_weights_of_unlike_sources():
+    r = random.Random(4)
+    for _ in range(60):
+        weights = {str(i): r.paretovariate(0.7) for i in range(r.choice([1, 2, 3, 7, 30]))}
+        plan, total, filled = mixing.paths(weights), sum(weights.values()), set()
+        for source, path in plan.items():
+            blocks = mixing.blocks_before(1500, path)
+            slots = [mixing.slot_of(n, path) for n in range(blocks + 1)]
+            assert slots == sorted(slots) and slots[-1] >= 1500
+            exact = weights[source] / total
+            assert all(abs(n - x * exact) < 2 and abs(n + 1 - (x + 1) * exact) < 2 for n, x in enumerate(slots[:-1]))
+            filled.update(slots[:-1])
+        assert filled == set(range(1500))
+
+
+def test_mix_of_one_row_beside_many_and_of_many_sources(spark):
+    docs = spark.range(200_001).select(F.col("id").alias("doc_id"), F.when(F.col("id") == 7, "small").otherwise("large").alias("source"))
+    counts = {r.source: r["count"] for r in mixing.mix(docs).select("row.source").groupBy("source").count().collect()}
+    assert counts["large"] == 200_000 and abs(counts["small"] - 200_000**0.2) < 2
+    many = spark.range(20_002).select(F.col("id").alias("doc_id"), (F.col("id") % 10_001).cast("string").alias("source"))
+    out = mixing.mix(many).agg(F.count("*"), F.count_distinct("row.doc_id"), F.count_distinct("position")).first()
+    assert tuple(out) == (20_002, 20_002, 20_002)
+
+
 def test_url_rules_and_templates(spark):
     rows = [(1, "http://EN.Example.org/es/1?x"), (2, "https://a.org/b"), (3, None), (4, "no scheme"), (5, "http://x.com/de/1#t"), (6, "http://x.com"), (7, "http://example.org/en/12/y")]
     rows += [(100 + i, f"http://bad.com/de/{i}") for i in range(30)] + [(200 + i, f"http://bad.com/de-at/{i}") for i in range(3)]
