@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riverbed.operators.lookups import resolve_dimension
 from riverbed.operators.merges import first_per_key
 from riverbed.plans.customers import customer_snapshot_history
 from riverbed.plans.marts import fact_inventory_from
@@ -20,10 +21,9 @@ def revenue_by_region_at_sale(spark: SparkSession, data_dir: str) -> DataFrame:
     net = F.coalesce(F.col("total_price_usd") - F.coalesce("tax_price_usd", F.lit(0)), F.lit(0))
     orders = stage_orders(spark, data_dir).select("customer_id", "created_at_utc", net.alias("net"))
     versions = customer_snapshot_history(spark, data_dir).select(F.col("customer_id").cast("string").alias("id"), "valid_from", "valid_to", "region")
-    valid = ((F.col("customer_id") == F.col("id")) & (F.col("valid_from") <= F.col("created_at_utc"))
-             & (F.col("valid_to").isNull() | (F.col("created_at_utc") < F.col("valid_to"))))
+    placed = resolve_dimension(orders, versions, F.col("customer_id"), "id", "created_at_utc", "valid_from", "valid_to")
     month = F.to_date(F.date_trunc("month", "created_at_utc"))
-    return (orders.join(versions, valid, "left").groupBy(month.alias("month"), F.coalesce("region", F.lit("UNKNOWN")).alias("region"))
+    return (placed.groupBy(month.alias("month"), F.coalesce("region", F.lit("UNKNOWN")).alias("region"))
             .agg(F.count("*").alias("orders"), F.count_distinct("customer_id").alias("customers"), F.sum("net").cast("decimal(38,2)").alias("revenue")))
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from riverbed.operators.lookups import resolve_dimension
 from riverbed.operators.merges import first_per_key, latest_per_key
 from riverbed.plans.marts import fact_sales_lines_from
 from riverbed.plans.orders import order_documents
@@ -73,11 +74,10 @@ def product_margin(spark: SparkSession, data_dir: str) -> DataFrame:
     days = lines.groupBy("product_sku", "sale_date").agg(
         F.count("*").alias("lines"), F.sum("quantity").alias("units"), F.sum("net_amount").alias("revenue"))
     costs = unit_costs(read_table(spark, data_dir, "stock_levels"))
-    valid = ((F.col("product_sku") == F.col("sku_id")) & (F.col("sale_date") >= F.col("valid_from"))
-             & (F.col("valid_to").isNull() | (F.col("sale_date") < F.col("valid_to"))))
+    costed = resolve_dimension(days, costs, F.col("product_sku"), "sku_id", "sale_date", "valid_from", "valid_to")
     known = F.col("unit_cost").isNotNull()
     total = lambda x, t: F.coalesce(F.sum(F.when(known, x)), F.lit(0)).cast(t)
-    sums = days.join(costs, valid, "left").groupBy("product_sku").agg(
+    sums = costed.groupBy("product_sku").agg(
         total(F.col("units"), "bigint").alias("units"), total(F.col("revenue"), "decimal(38,2)").alias("revenue"),
         total(F.col("units") * F.col("unit_cost"), "decimal(38,2)").alias("cost"),
         F.coalesce(F.sum(F.when(~known, F.col("lines"))), F.lit(0)).alias("uncosted_lines"))

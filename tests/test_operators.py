@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from riverbed.functions.text import EMAIL_PATTERN
 from riverbed.operators import quality as q
 from riverbed.operators.governance import filter_by_entitlement, mask_table, publish_columns
 from riverbed.operators.lookups import (LookupTooLargeError, OverlappingVersionsError, apply_fallback,
-                                        lookup_small, resolve_hierarchy, resolve_surrogate_key, temporal_join)
+                                        lookup_small, resolve_dimension, resolve_hierarchy, resolve_surrogate_key, temporal_join)
 from riverbed.operators.payloads import (contract_violations, extract_versioned, flatten_array, json_family,
                                          split_documents)
 from riverbed.operators.usage import budget_usage, compute_utilization, failed_logins, storage_breakdown
@@ -35,6 +36,19 @@ def test_temporal_join_bounds_and_open_end(spark):
     assert out == {1: "jan", 2: "feb+", 3: None, 4: None, 5: None}
 
 
+def test_as_of_join_equals_comparing_all_pairs(spark):
+    r = random.Random(1)
+    at = lambda hours: T(2025, 1, 1) + dt.timedelta(hours=hours)
+    starts = {k: sorted(r.sample(range(2000), n)) for k, n in ((1, 40), (2, 1), (3, 5))}
+    ends = {(k, a): b if r.random() < 0.7 else a + (b - a) // 2 for k, s in starts.items() for a, b in zip(s, [*s[1:], 2500])}  # some leave a gap
+    ref = _versions(spark, [(k, at(a), None if b == 2500 else at(b), f"{k} {a}") for (k, a), b in ends.items()])
+    rows = [(i, r.choice([1, 1, 1, 2, 3, 4, None]), r.choice([r.randrange(2600), *starts[1]])) for i in range(500)]
+    facts = spark.createDataFrame([(i, k, at(t)) for i, k, t in rows] + [(500, 1, None)], "id int, fk int, t timestamp")
+    want = {i: next((f"{k} {a}" for (v, a), b in ends.items() if v == k and a <= t and (t < b or b == 2500)), None) for i, k, t in rows} | {500: None}
+    out = resolve_dimension(facts, ref, F.col("fk"), "k", "t", "effective_date", "expiry_date").collect()
+    assert len(out) == 501 and {x.id: x.attr for x in out} == want
+
+
 def test_temporal_join_refuses_overlaps(spark):
     ref = _versions(spark, [(1, T(2025, 1, 1), T(2025, 3, 1), "a"), (1, T(2025, 2, 1), None, "b")])
     facts = spark.createDataFrame([(1, 1, T(2025, 2, 15))], "id int, fk int, t timestamp")
