@@ -20,10 +20,10 @@ from riverbed.operators.merges import (apply_deletes, changed_rows, latest_per_k
                                        snapshot_by_timestamp)
 from riverbed.plans import customer_runs
 from riverbed.plans.marts import PROFILE_TIEBREAK, latest_customers
-from riverbed.plans.order_cdc import merge_records
-from riverbed.plans.orders import order_documents
+from riverbed.plans.order_cdc import REPLAY_SOURCE, merge_records, rebuild_from, replayed_table, stored_documents
 from riverbed.session import new_run_folder
 from riverbed.sources.lasting import lasting_table
+from riverbed.sources.sinks import publish, write_table
 from riverbed.sources.tables import read_table
 
 TRACKED = ["first_name", "last_name", "email"]
@@ -110,11 +110,14 @@ def late_arriving_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Per load day: profiles merge, placeholders are added for customers that
     the day's orders name but the dimension lacks, then orders merge. A later
-    real profile closes the placeholder.
+    real profile closes the placeholder. The dimension is written before the
+    curated orders, so no order is ever without its customer.
     """
     feed = read_table(spark, data_dir, "customer_feed")
-    docs = order_documents(read_table(spark, data_dir, "order_payloads"))
-    return late_arriving_from(feed, docs)
+    docs = stored_documents(read_table(spark, data_dir, "order_payloads"))
+    dimension = publish(late_arriving_from(feed, docs), "dim_customer_history")
+    write_table(rebuild_from(docs), "curated_orders")
+    return dimension
 
 
 def replay_customer_domain(spark: SparkSession, data_dir: str,
@@ -126,9 +129,10 @@ def replay_customer_domain(spark: SparkSession, data_dir: str,
     The range's profiles apply as one extra batch after the start state, then
     placeholders for customers its orders name, then its orders; replaying the
     same range twice changes nothing, since an unchanged checksum opens nothing.
+    The dimension and the curated orders are written, and the replay is logged.
     """
     feed = read_table(spark, data_dir, "customer_feed")
-    docs = order_documents(read_table(spark, data_dir, "order_payloads"))
+    docs = stored_documents(read_table(spark, data_dir, "order_payloads"))
     before = ts_lit(cut)
     start_feed = feed.filter(F.col("ingestion_timestamp") < before)
     start_docs = docs.filter(F.col("ingestion_timestamp") < before)
@@ -151,10 +155,14 @@ def replay_customer_domain(spark: SparkSession, data_dir: str,
                      TRACKED, initial=ghosts)
     hist = hist.withColumn("surrogate_key", F.when(F.col("is_seed"), ghost_key("customer_id"))
                            .otherwise(version_key("customer_id", "valid_from")))
-    return hist.select("surrogate_key", "customer_id", "first_name", "last_name", "email",
+    hist = hist.select("surrogate_key", "customer_id", "first_name", "last_name", "email",
                        "valid_from", "valid_to", "is_current",
                        F.when(F.col("is_seed"), F.lit(GHOST_SOURCE)).otherwise(F.lit(REAL_SOURCE))
                         .alias("source_system"))
+    dimension = publish(hist, "dim_customer_history")
+    replayed_table(rebuild_from(start_docs), merge_records(docs).filter(in_range), "REPLAY_CUSTOMER_DOMAIN", f"{start} to {end}",
+                   insert_source=REPLAY_SOURCE)
+    return dimension
 
 
 def duplicate_current_versions_from(history: DataFrame, key: str = "customer_id") -> DataFrame:

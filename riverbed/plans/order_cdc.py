@@ -124,13 +124,19 @@ def _write(df: DataFrame, spark: SparkSession, name: str) -> str:
     return path
 
 
+def stored_documents(payloads: DataFrame) -> DataFrame:
+    """The typed documents of ``payloads``, parsed and written once for jobs that read them several times."""
+    docs = order_documents(payloads).drop("doc")
+    return docs.sparkSession.read.schema(docs.schema).parquet(_write(docs, docs.sparkSession, "order_documents"))
+
+
 def order_cdc_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge every landed order record into the curated orders table, batch by load hour.
 
     Writes the curated table, the quarantine of malformed and keyless records,
     and one ledger row per batch; returns the curated table as written.
     """
-    docs = order_documents(read_table(spark, data_dir, "order_payloads"))
+    docs = stored_documents(read_table(spark, data_dir, "order_payloads"))
     records = merge_records(docs)
     bad = quarantined_records(docs)
     _write(bad, spark, "orders_quarantine")
@@ -290,8 +296,7 @@ def replay_failed_batches(spark: SparkSession, data_dir: str, replays: str | Non
     done = lasting_table(spark, replays, "batch_id string, pipeline_id string, status string, records bigint")
     batches = (failed_order_batches(ledger).join(done, "batch_id", "left_anti")
                .select("batch_id", "pipeline_id", "low_watermark", "high_watermark"))
-    docs = order_documents(read_table(spark, data_dir, "order_payloads")).drop("doc")
-    docs = spark.read.schema(docs.schema).parquet(_write(docs, spark, "order_documents"))
+    docs = stored_documents(read_table(spark, data_dir, "order_payloads"))
     records = merge_records(docs)
     counted = records_in_batches(records, batches)
     per_batch = (batches.join(counted.groupBy("batch_id").agg(F.sum("n").alias("records")),

@@ -18,8 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riverbed.operators.merges import latest_per_key
-from riverbed.plans.order_cdc import CURATED_COLUMNS, SOURCE_SYSTEM, merge_records, quarantined_records, winner_order
-from riverbed.plans.orders import order_documents
+from riverbed.plans.order_cdc import CURATED_COLUMNS, SOURCE_SYSTEM, merge_records, quarantined_records, stored_documents, winner_order
 from riverbed.session import new_run_folder
 from riverbed.sources.lasting import lasting_table
 from riverbed.sources.sinks import write_table
@@ -99,8 +98,7 @@ def drill(store: OrderStore, payloads: DataFrame, fail_every: int = 5) -> None:
 
     The documents are parsed and written once; those that cannot merge go to the quarantine.
     """
-    docs = order_documents(payloads).drop("doc").withColumn("batch_day", F.to_date("ingestion_timestamp"))
-    docs = store.spark.read.schema(docs.schema).parquet(write_table(docs, "order_documents"))
+    docs = stored_documents(payloads).withColumn("batch_day", F.to_date("ingestion_timestamp"))
     store.append("quarantine", quarantined_records(docs))
     records = merge_records(docs)
     extracted = payloads.select(F.to_date("ingestion_timestamp").alias("batch_day")).distinct().join(
