@@ -38,7 +38,10 @@ def add_changes(feed: DataFrame, path: str, daily_changes: Callable[[DataFrame],
     stored = lasting_table(feed.sparkSession, path, CHANGES)
     new = _new_loads(feed, stored, "seen_until", before)
     seen_until = new.agg(F.max("ingestion_timestamp")).scalar()
-    current = latest_per_key(stored, ["customer_id"], ["valid_from"]).join(new.select("customer_id").distinct(), "customer_id", "left_semi")
+    current = None
+    if not stored.isEmpty():
+        touched = new.select("customer_id").distinct()
+        current = latest_per_key(stored, ["customer_id"], ["valid_from"]).join(touched, "customer_id", "left_semi")
     tracked = ["first_name", "last_name", "email"]
     opened = scd2_fold(daily_changes(new), "customer_id", "updated_at", "record_checksum", "batch_day", tracked, initial=current).filter("NOT is_seed")
     rows = opened.select("customer_id", "valid_from", "record_checksum", *tracked, seen_until.alias("seen_until"))

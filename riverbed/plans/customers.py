@@ -62,11 +62,10 @@ def customer_history_from(feed: DataFrame, ghosts: DataFrame | None = None) -> D
          .otherwise(version_key("customer_id", "valid_from")))
 
 
-def customer_scd2_merge(spark: SparkSession, data_dir: str, first_cut: dt.datetime = dt.datetime(2025, 10, 1)) -> DataFrame:
-    """Full type 2 history of customer profiles, one row per version, after a run up to ``first_cut`` and one for the rest."""
-    feed, path = read_table(spark, data_dir, "customer_feed"), new_run_folder(spark, "customer_history")
-    for before in (first_cut, None):
-        customer_runs.add_changes(feed, path, daily_changes, before)
+def customer_scd2_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Full type 2 history of customer profiles, one row per version: a first run of :func:`customer_runs.add_changes` over all load days."""
+    path = new_run_folder(spark, "customer_history")
+    customer_runs.add_changes(read_table(spark, data_dir, "customer_feed"), path, daily_changes)
     hist = customer_runs.changes(lasting_table(spark, path, customer_runs.CHANGES))
     return hist.select(version_key("customer_id", "valid_from").alias("surrogate_key"), "customer_id", "first_name", "last_name", "email",
                        "record_checksum", "valid_from", "valid_to", "is_current")
