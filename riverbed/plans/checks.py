@@ -13,11 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riverbed.functions.text import EMAIL_PATTERN, safe_int
+from riverbed.operators import gates
 from riverbed.operators import quality as q
 from riverbed.operators.lookups import checked_broadcast
 from riverbed.operators.payloads import get_path
 from riverbed.plans.customers import customer_scd2_merge, duplicate_current_versions_from
 from riverbed.plans.orders import chosen_documents, order_documents, stage_orders_from
+from riverbed.session import new_run_folder
 from riverbed.sources.sinks import quarantine_dirty, write_table
 from riverbed.sources.sinks import publish as write_and_read
 from riverbed.sources.tables import read_table
@@ -218,23 +220,27 @@ def quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The build's data tests, one row per test with failures and status."""
+    """The build's data tests, one row per test with failures and status; the results are stored.
+
+    The stock table is tested while its typed form is written. Callers that build on these tables
+    pass the results to :func:`riverbed.operators.gates.stop_on_errors`.
+    """
+    stock = gates.RowTest("stock_quantity_positive", "quantity_on_hand < 0 AND upper(is_active) = 'Y'", "warn")
+    levels = conformed_stock(read_table(spark, data_dir, "stock_levels"))
+    _, results = gates.write_tested(levels, new_run_folder(spark, "stock_levels_typed"), [stock])
     tests = [
         ("charges_charge_id_unique", "error",
          q.check_unique(read_table(spark, data_dir, "charges"), "charge_id")),
         ("charges_status_accepted", "warn", accepted_values_check(spark, data_dir)),
         ("charges_order_id_relationship", "error", relationship_check(spark, data_dir)),
-        ("stock_quantity_positive", "warn", range_check(spark, data_dir)),
         ("customer_single_current", "error",
          duplicate_current_versions_from(customer_scd2_merge(spark, data_dir))),
     ]
-    out = None
     for name, severity, df in tests:
         row = df.agg(F.count(F.lit(1)).alias("failures")).select(
             F.lit(name).alias("test_name"), F.lit(severity).alias("severity"), "failures")
-        out = row if out is None else out.unionByName(row)
-    return out.withColumn("status", F.when(F.col("failures") == 0, "PASS")
-                          .otherwise(F.upper("severity")))
+        results = results.unionByName(gates.with_status(row))
+    return write_and_read(results, "test_results")
 
 
 #: Target types of the ERP inventory text columns.

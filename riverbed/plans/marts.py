@@ -273,7 +273,7 @@ def fact_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Periodic inventory snapshot fact per SKU, warehouse and day; replaces only the loaded days."""
     fact = fact_inventory_from(read_table(spark, data_dir, "stock_levels"))
     path = new_run_folder(spark, "fact_inventory")
-    overwrite_partitions(fact.repartition("snapshot_date"), path, ["snapshot_date"])
+    overwrite_partitions(fact, path, ["snapshot_date"])
     return spark.read.parquet(path).select(*fact.columns)
 
 

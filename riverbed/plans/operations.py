@@ -16,6 +16,7 @@ from riverbed.functions.timing import boundary_diff, seconds_between, ts_lit, wh
 from riverbed.operators import quality as q
 from riverbed.operators.governance import filter_by_entitlement, mask_table, publish_columns
 from riverbed.operators.merges import latest_per_key
+from riverbed.operators.percentiles import exact_percentile
 from riverbed.plans.customers import late_arriving_customers
 from riverbed.plans.order_cdc import records_in_batches
 from riverbed.session import new_run_folder
@@ -285,8 +286,8 @@ def slo_attainment(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(F.col("status").isin("COMPLETED", "REPLAYED")).alias("ok"),
         F.count_if(F.col("status").isin("COMPLETED", "REPLAYED", "FAILED")).alias("done"),
         F.count_if(seconds_between("execution_start_time", "execution_end_time") > 3600).alias("long_runs"))
-    p95 = read_table(spark, data_dir, "query_log").filter(F.col("execution_status") == "SUCCESS") \
-        .agg(F.expr("percentile_disc(0.95) WITHIN GROUP (ORDER BY total_elapsed_time)")).scalar()
+    queries = read_table(spark, data_dir, "query_log").filter(F.col("execution_status") == "SUCCESS")
+    p95 = F.lit(exact_percentile(queries, "total_elapsed_time", "0.95"))
     on_time = read_table(spark, data_dir, "file_loads").filter(F.col("last_load_time").isNotNull()).agg(
         F.avg((seconds_between("file_last_modified", "last_load_time") <= 300).cast("double"))).scalar()
     j = runs.select("*", p95.alias("p95"), on_time.alias("on_time_load_share"))

@@ -47,12 +47,16 @@ def quarantine_dirty(flagged: DataFrame, name: str, run_id: str = "adhoc") -> No
 
 
 def overwrite_partitions(delta: DataFrame, path: str, by: Sequence[str]) -> None:
-    """Replace only the partitions present in ``delta`` (dynamic partition overwrite)."""
+    """Replace only the partitions present in ``delta`` (dynamic partition overwrite).
+
+    Rows of a partition are brought together before they are written; Spark spreads
+    a large partition over several tasks and lets one task write several small ones.
+    """
     spark = delta.sparkSession
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        delta.write.mode("overwrite").partitionBy(*by).parquet(path)
+        delta.hint("rebalance", *by).write.mode("overwrite").partitionBy(*by).parquet(path)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
 
