@@ -96,8 +96,9 @@ def ghost_seeds(feed: DataFrame, order_records: DataFrame) -> DataFrame:
         ts_lit(EPOCH).alias("valid_from"))
 
 
-def late_arriving_from(feed: DataFrame, docs: DataFrame) -> DataFrame:
-    hist = customer_history_from(feed, ghost_seeds(feed, merge_records(docs)))
+def late_arriving_from(feed: DataFrame, order_records: DataFrame) -> DataFrame:
+    """The type 2 history with a placeholder for every customer that orders name before a profile; of orders, it reads customer and load time."""
+    hist = customer_history_from(feed, ghost_seeds(feed, order_records))
     return hist.select("surrogate_key", "customer_id", "first_name", "last_name", "email",
                        "valid_from", "valid_to", "is_current",
                        F.when(F.col("is_seed"), F.lit(GHOST_SOURCE)).otherwise(F.lit(REAL_SOURCE))
@@ -114,7 +115,7 @@ def late_arriving_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     feed = read_table(spark, data_dir, "customer_feed")
     docs = stored_documents(read_table(spark, data_dir, "order_payloads"))
-    dimension = publish(late_arriving_from(feed, docs), "dim_customer_history")
+    dimension = publish(late_arriving_from(feed, merge_records(docs)), "dim_customer_history")
     write_table(rebuild_from(docs), "curated_orders")
     return dimension
 

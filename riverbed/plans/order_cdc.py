@@ -180,23 +180,6 @@ def check_recoverable(ledger: DataFrame, pipeline: str) -> None:
         raise RecoveryRefused(f"pipeline {pipeline} has no committed watermark")
 
 
-def reprocess_from_watermark(spark: SparkSession, data_dir: str,
-                             t: dt.datetime = dt.datetime(2025, 11, 1),
-                             pipeline: str = "orders_cdc_s000") -> DataFrame:
-    """Roll the order pipeline back to ``t`` and merge every row loaded after it again.
-
-    Refuses an unregistered pipeline or one without a watermark, and logs the
-    rollback to the recovery log. The merge is idempotent, so the result
-    equals the table before the rollback.
-    """
-    check_recoverable(read_table(spark, data_dir, "batch_runs"), pipeline)
-    log_recovery(spark.range(1).select(F.lit("ROLLBACK_WATERMARK").alias("action"), F.lit(pipeline).alias("scope"), ts_lit(t).alias("reset_to")))
-    docs = order_documents(read_table(spark, data_dir, "order_payloads"))
-    state = rebuild_from(docs)
-    since = merge_records(docs).filter(F.col("ingestion_timestamp") > ts_lit(t))
-    return merge_batch(state, since).select(*CURATED_COLUMNS)
-
-
 def log_recovery(entries: DataFrame) -> None:
     """Write recovery log ``entries``: ``action``, ``scope`` and whatever else is known."""
     _write(entries.withColumn("logged_at", F.current_timestamp()), entries.sparkSession, "recovery_log")

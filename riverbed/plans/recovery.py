@@ -12,24 +12,23 @@ order of commits, so that the ledger can't disagree with the table.
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from riverbed.functions.timing import ts_lit
 from riverbed.operators.merges import latest_per_key
-from riverbed.plans.order_cdc import CURATED_COLUMNS, SOURCE_SYSTEM, merge_records, quarantined_records, stored_documents, winner_order
+from riverbed.plans.order_cdc import check_recoverable, log_recovery, merge_records, quarantined_records, stored_documents
+from riverbed.plans.order_records import RECORDS, best_records, current_orders
 from riverbed.session import new_run_folder
 from riverbed.sources.lasting import lasting_table
 from riverbed.sources.sinks import write_table
 from riverbed.sources.tables import read_table
+from riverbed.streaming.jobs import stream_order_merge
 
-_ORDER = ("customer_id: bigint, status: string, total_amount: decimal(38,2), is_deleted: boolean, "
-          "source_updated_at: timestamp, order_created_at: timestamp")
-
-#: The best record of an order in one batch: where it stands among others (the least is best), and what it says.
-ORDERS = ("order_id bigint, place struct<rank: bigint, loaded: timestamp, file: string, row: bigint, element: int>, "
-          f"said struct<{_ORDER}>, batch_day date, commit int")
+ORDERS = f"{RECORDS}, batch_day date, commit int"
 LEDGER = "batch_day date, commit int, status string, error string, rows_extracted bigint, logged_at timestamp"
 REPLAYS = "batch_day date, commit int, action string, logged_at timestamp"
 
@@ -49,8 +48,7 @@ class OrderStore:
 
     def orders(self) -> DataFrame:
         """The current table: the best record of each order."""
-        best = self.read("orders", ORDERS).groupBy("order_id").agg(F.min(F.struct("place", "said")).alias("best"))
-        return best.select("order_id", "best.said.*", F.lit(SOURCE_SYSTEM).alias("source_system")).select(*CURATED_COLUMNS)
+        return current_orders(self.read("orders", ORDERS))
 
     def batches(self) -> DataFrame:
         """The ledger: the latest entry of each batch, with the orders that its commit inserted and updated."""
@@ -75,12 +73,8 @@ def commit_batches(store: OrderStore, records: DataFrame, batches: DataFrame, re
     commit = (store.read("ledger", LEDGER).agg(F.max("commit")).first()[0] or 0) + 1
     number, now = F.lit(commit).alias("commit"), F.current_timestamp().alias("logged_at")
     good = batches.filter(F.col("error").isNull())
-    place = [c.alias(name) for c, name in zip(winner_order(), ["rank", "loaded", "file", "row", "element"], strict=True)]
-    said = F.struct("customer_id", "status", "total_amount", "is_deleted", F.col("updated_at").alias("source_updated_at"),
-                    F.col("created_at").alias("order_created_at"))
-    best = (records.join(good.select("batch_day"), "batch_day", "left_semi")
-            .groupBy("batch_day", "order_id").agg(F.min(F.struct(F.struct(*place).alias("place"), said.alias("said"))).alias("best")))
-    store.append("orders", best.select("order_id", "best.place", "best.said", "batch_day", number))
+    best = best_records(records.join(good.select("batch_day"), "batch_day", "left_semi"), "batch_day")
+    store.append("orders", best.withColumn("commit", F.lit(commit)))
     if replay:
         store.append("recovery_log", good.select("batch_day", number, F.lit("REPLAY_BATCH").alias("action"), now))
     status = F.when(F.col("error").isNotNull(), "FAILED").otherwise("REPLAYED" if replay else "COMPLETED").alias("status")
@@ -116,3 +110,22 @@ def recovery_drill(spark: SparkSession, data_dir: str) -> DataFrame:
     store = OrderStore(spark, new_run_folder(spark, "order_store"))
     drill(store, read_table(spark, data_dir, "order_payloads"))
     return store.batches()
+
+
+def reprocess_from_watermark(spark: SparkSession, data_dir: str, t: dt.datetime = dt.datetime(2025, 11, 1),
+                             pipeline: str = "orders_cdc_s000") -> DataFrame:
+    """Roll the order pipeline back to ``t``: a new stream reads every row loaded after it again, into the same table.
+
+    Refuses an unregistered pipeline or one without a watermark, and logs the
+    rollback. The old stream's checkpoint is left alone; the new one has its own,
+    and later files go on from there. Reading records twice changes no order.
+    """
+    check_recoverable(read_table(spark, data_dir, "batch_runs"), pipeline)
+    root = new_run_folder(spark, "orders_reprocessed")
+    payloads = read_table(spark, data_dir, "order_payloads")
+    best_records(merge_records(stored_documents(payloads))).write.parquet(f"{root}/orders")
+    log_recovery(spark.range(1).select(F.lit("ROLLBACK_WATERMARK").alias("action"), F.lit(pipeline).alias("scope"), ts_lit(t).alias("reset_to")))
+    landed = f"{data_dir}/order_payloads.*"  # a pattern, as a stream can't be given a single file
+    stream_order_merge(spark, landed, payloads.schema, f"{root}/orders", f"{root}/quarantine", f"{root}/checkpoint",
+                       loaded_after=t).awaitTermination()
+    return current_orders(lasting_table(spark, f"{root}/orders", RECORDS))

@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
-
-from pyspark.sql import functions as F
+import json
 
 from riverbed.operators.payloads import split_documents
+from riverbed.plans.order_records import RECORDS, current_orders
 from riverbed.sources.landing import ingest_csv_by_name
+from riverbed.sources.lasting import lasting_table
 from riverbed.streaming import jobs
-from riverbed.streaming.state import bucket_of, read_buckets, read_current, replace_buckets, version_path
 
 MOVES = "move_id long, store_id long, sku_id string, qty_delta int, received_at timestamp"
 
@@ -36,13 +36,40 @@ def test_array_after_white_space_is_split(spark):
     assert sorted(str(r.element_index) for r in split_documents(lines, "value").collect()) == ["0", "1", "None"]
 
 
-def test_interrupted_epoch_leaves_the_table_whole(spark, tmp_path):
-    root = str(tmp_path / "table")
-    rows = spark.range(100).withColumn("v", F.lit("old")).withColumn("bucket", bucket_of("id"))
-    replace_buckets(rows, root, 0)
-    spark.range(3).write.parquet(version_path(root, 1))
-    (tmp_path / "table" / "epoch=000000000001" / "_SUCCESS").unlink()  # stopped before its commit
-    assert read_current(spark, root).count() == 100
-    old = read_buckets(spark, root, list(range(64)), rows.drop("bucket").limit(0), before=1)
-    replace_buckets(old.withColumn("v", F.lit("new")).withColumn("bucket", bucket_of("id")), root, 1)
-    assert {(r.v, r["count"]) for r in read_current(spark, root).groupBy("v").count().collect()} == {("new", 100)}
+def _loads(spark, folder, rows):
+    """Land order rows (order, status, day of update, day of load), one folder for each load day."""
+    at = lambda day: dt.datetime(2025, 9, day)
+    text = lambda order, status, updated: json.dumps({"order_id": order, "customer_id": order, "status": status, "updated_at": at(updated).isoformat() + "Z"})
+    lines = [(text(order, status, updated), f"f{loaded}", i, at(loaded), at(loaded).date()) for i, (order, status, updated, loaded) in enumerate(rows)]
+    df = spark.createDataFrame(lines, "raw_payload string, file_name string, file_row_number long, ingestion_timestamp timestamp, load_day date")
+    df.write.mode("append").partitionBy("load_day").parquet(folder)
+    return df.schema
+
+
+def test_a_stream_started_again_from_a_chosen_time_changes_nothing_and_goes_on(spark, tmp_path):
+    landing, table, bad = (str(tmp_path / name) for name in ("landing", "orders", "quarantine"))
+    schema = _loads(spark, landing, [(1, "open", 1, 1), (1, "closed", 3, 3), (2, "open", 2, 2), (2, "late", 1, 4), (3, "open", 4, 4)])
+    run = lambda checkpoint, **more: jobs.stream_order_merge(spark, landing, schema, table, bad, str(tmp_path / checkpoint), **more).awaitTermination()
+    statuses = lambda: {r.order_id: r.status for r in current_orders(lasting_table(spark, table, RECORDS)).collect()}
+    run("first")
+    run("first")  # nothing new
+    before, rows = statuses(), lasting_table(spark, table, RECORDS).count()
+    assert before == {1: "closed", 2: "open", 3: "open"}
+    run("second", loaded_after=dt.datetime(2025, 9, 2))
+    assert statuses() == before
+    assert lasting_table(spark, table, RECORDS).count() == rows + 3  # only the three rows of days 3 and 4
+    _loads(spark, landing, [(3, "closed", 5, 5)])
+    run("second", loaded_after=dt.datetime(2025, 9, 2))
+    assert statuses() == {**before, 3: "closed"}
+
+
+def test_interrupted_append_leaves_the_table_whole(spark, tmp_path):
+    landing, table = str(tmp_path / "landing"), tmp_path / "orders"
+    schema = _loads(spark, landing, [(1, "open", 1, 1), (2, "open", 1, 1)])
+    run = lambda checkpoint: jobs.stream_order_merge(spark, landing, schema, str(table), str(tmp_path / "bad"), str(tmp_path / checkpoint)).awaitTermination()
+    run("first")
+    stopped = table / "_temporary" / "0" / "_temporary" / "attempt_1"  # where a task writes until it commits
+    stopped.mkdir(parents=True)
+    (stopped / "part-0.parquet").write_text("cut off")
+    run("repeated")  # the same batch once more
+    assert sorted(r.order_id for r in current_orders(lasting_table(spark, str(table), RECORDS)).collect()) == [1, 2]

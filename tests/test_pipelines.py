@@ -12,7 +12,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from riverbed.plans import customers, lineage, order_cdc, star
+from riverbed.plans import customers, lineage, order_cdc, recovery, star
 from riverbed.plans.orders import order_documents
 from riverbed.sources.landing import ingest_csv_by_name, land_json_lines, read_text_lines
 from riverbed.sources.tables import read_table
@@ -31,7 +31,7 @@ def test_merge_tables_are_well_formed(spark, sf_dir):
 
 
 def test_restore_equals_rebuild_of_loaded_rows(spark, sf_dir):
-    assert sorted(order_cdc.reprocess_from_watermark(spark, sf_dir).collect()) == \
+    assert sorted(recovery.reprocess_from_watermark(spark, sf_dir).collect()) == \
         sorted(order_cdc.rebuild_curated_orders(spark, sf_dir).collect())
 
 
