@@ -232,13 +232,13 @@ def fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish(sales, "fact_sales", cluster_by=["date_sk"])
 
 
-def fact_sales_lines_from(docs: DataFrame) -> DataFrame:
-    """One row per line item of each order's chosen document."""
+def fact_sales_lines_from(docs: DataFrame, keep_time: bool = False) -> DataFrame:
+    """One row per line item of each order's chosen document; with ``keep_time``, the time of the order as ``sold_at`` too."""
     chosen = chosen_documents(docs, with_doc=True)
     lines = chosen.select(
         F.col("order_id").cast("string").alias("order_id"),
         F.col("customer_id").cast("string").alias("customer_id"),
-        "store_id", F.to_date("created_at").alias("sale_date"),
+        "store_id", F.to_date("created_at").alias("sale_date"), F.col("created_at").alias("sold_at"),
         F.explode(get_path("doc", "line_items", "array<variant>")).alias("line"))
     qty = get_path("line", "quantity", "int")
     price = get_path("line", "unit_price", "decimal(12,2)")
@@ -247,7 +247,7 @@ def fact_sales_lines_from(docs: DataFrame) -> DataFrame:
         "order_id", get_path("line", "line_id", "int").alias("line_id"), "customer_id",
         get_path("line", "sku", "string").alias("product_sku"), "store_id", "sale_date",
         qty.alias("quantity"), price.alias("unit_price"), disc.alias("discount_amount"),
-        (qty * price - disc).cast("decimal(24,2)").alias("net_amount"))
+        (qty * price - disc).cast("decimal(24,2)").alias("net_amount"), *(["sold_at"] if keep_time else []))
 
 
 def fact_sales_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,10 @@
 """Reference SQL (DuckDB dialect) for the star query and fact-layout jobs, used by the tests."""
 
 from riverbed.plans.checks_sql import RUN_CHECKS
+from riverbed.plans.customers_sql import CUSTOMER_SNAPSHOT_HISTORY
 from riverbed.plans.marts_sql import DIM_CUSTOMER, DIM_PRODUCT, FACT_INVENTORY, FACT_ORDERS, FACT_SALES
-from riverbed.plans.orders_sql import FACT_SALES_LINES, ORDER_DOCUMENTS
+from riverbed.plans.orders_sql import FACT_SALES_LINES, ORDER_DOCUMENTS, STAGE_ORDERS
+from riverbed.plans.reference_sql import LOCATION_SNAPSHOT_HISTORY
 
 WRITE_CLUSTERED_SALES = FACT_SALES_LINES
 FACT_SALES_INCREMENTAL = FACT_SALES
@@ -60,3 +62,21 @@ SELECT table_name, rows,
 FROM counts
 """.format(dim_customer=DIM_CUSTOMER, dim_product=DIM_PRODUCT, fact_orders=FACT_ORDERS, fact_sales=FACT_SALES,
            fact_sales_lines=FACT_SALES_LINES, fact_inventory=FACT_INVENTORY, run_checks=RUN_CHECKS)
+
+_VERSION_KEY = "md5(CAST({v}.{id} AS VARCHAR) || strftime({v}.valid_from, '%Y-%m-%d %H:%M:%S.%f'))"
+_VALID = "{v}.valid_from <= o.created_at_utc AND (o.created_at_utc < {v}.valid_to OR {v}.valid_to IS NULL)"
+
+#: Every line with the versions valid at its order's time, compared pair by pair.
+SALES_STAR = f"""
+WITH lines AS ({FACT_SALES_LINES}), orders AS ({STAGE_ORDERS}), customers AS ({CUSTOMER_SNAPSHOT_HISTORY}),
+stores AS ({LOCATION_SNAPSHOT_HISTORY}), products AS (SELECT DISTINCT product_sku FROM ({DIM_PRODUCT}))
+SELECT l.order_id, l.line_id, CAST(strftime(o.created_at_utc, '%Y%m%d') AS INTEGER) AS date_sk,
+       coalesce({_VERSION_KEY.format(v="c", id="customer_id")}, md5('-1')) AS customer_sk,
+       coalesce({_VERSION_KEY.format(v="s", id="location_id")}, md5('-1')) AS store_sk,
+       coalesce(md5(p.product_sku), md5('-1')) AS product_sk,
+       coalesce(c.region, 'UNKNOWN') AS customer_region, coalesce(s.region, 'UNKNOWN') AS store_region, l.quantity, l.net_amount
+FROM lines l JOIN orders o ON l.order_id = o.order_id
+LEFT JOIN customers c ON c.customer_id = TRY_CAST(l.customer_id AS BIGINT) AND {_VALID.format(v="c")}
+LEFT JOIN stores s ON s.location_id = TRY_CAST(l.store_id AS BIGINT) AND {_VALID.format(v="s")}
+LEFT JOIN products p ON p.product_sku = l.product_sku
+"""
