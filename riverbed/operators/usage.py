@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riverbed.functions.timing import ts_lit
@@ -62,3 +62,36 @@ def budget_usage(monitors: DataFrame, warn_above: float = 90.0) -> DataFrame:
     pct = F.try_divide(F.col("used_credits") * 100, F.col("credit_quota")).cast("double")
     return monitors.select("name", "credit_quota", "used_credits", pct.alias("percent_used"),
                            F.when(pct > warn_above, "WARNING").otherwise("HEALTHY").alias("status"))
+
+
+#: Length of a metering interval, in microseconds.
+INTERVAL = 300_000_000
+
+
+def credits_by_user(metered: DataFrame, queries: DataFrame) -> DataFrame:
+    """Metered credits split among the users whose queries ran at the time; idle credits have no user.
+
+    ``metered`` has ``warehouse_name, start_time`` and the two credit columns, one row per
+    cluster; ``queries`` has ``warehouse_name, user_name, start_time`` and
+    ``total_elapsed_time`` in milliseconds. An interval's credits go by the time
+    that each query spends in it. Intervals and queries are cut at the same clock
+    marks and meet by warehouse and mark, so no query is compared with all intervals
+    and a busy warehouse is spread over many tasks.
+    """
+    def cut(df: DataFrame) -> DataFrame:
+        marks = F.explode(F.expr(f"sequence(begins div {INTERVAL}, (ends - 1) div {INTERVAL})")).alias("mark")
+        pieces = df.filter("ends > begins").select("*", marks)
+        return pieces.withColumns({"from": F.greatest("begins", F.col("mark") * INTERVAL), "to": F.least("ends", (F.col("mark") + 1) * INTERVAL)})
+
+    begins = F.unix_micros("start_time").alias("begins")
+    intervals = metered.groupBy("warehouse_name", begins).agg(
+        F.sum(F.col("credits_used_compute") + F.col("credits_used_cloud_services")).cast("double").alias("credits"))
+    running = queries.select("warehouse_name", "user_name", begins, (begins + F.col("total_elapsed_time") * 1000).alias("ends"))
+    i, q = cut(intervals.withColumn("ends", F.col("begins") + INTERVAL)).alias("i"), cut(running).alias("q")
+    shared = F.least("i.to", "q.to") - F.greatest("i.from", "q.from")
+    met = i.join(q, ["warehouse_name", "mark"]).select("warehouse_name", "i.begins", "credits", "user_name", shared.alias("time")).filter("time > 0")
+    times = met.groupBy("warehouse_name", "begins", "credits", "user_name").agg(F.sum("time").alias("time"))
+    whole = F.sum("time").over(Window.partitionBy("warehouse_name", "begins"))
+    shares = times.select("warehouse_name", "user_name", (F.col("credits") * F.col("time") / whole).alias("credits"))
+    idle = intervals.join(times, ["warehouse_name", "begins"], "left_anti").select("warehouse_name", F.lit(None).cast("string").alias("user_name"), "credits")
+    return shares.unionByName(idle).groupBy("warehouse_name", "user_name").agg(F.sum("credits").alias("credits"))

@@ -55,3 +55,8 @@ def daily_credits(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF
           for c, n in (("compute", "compute_credits"), ("cloud_services", "service_credits"))])
     total = F.col("compute_credits") + F.col("service_credits")
     return credits.withColumn("total_credits", total).withColumn("over_limit", total > F.lit(daily_limit).cast("double"))
+
+
+def credits_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who spent each warehouse's credits, by query time; credits of idle intervals stand apart."""
+    return usage.credits_by_user(read_table(spark, data_dir, "warehouse_usage"), read_table(spark, data_dir, "query_log"))

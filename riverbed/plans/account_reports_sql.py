@@ -42,3 +42,19 @@ SELECT warehouse_name, CAST(start_time AS DATE) AS day,
        NULL::BOOLEAN AS over_limit
 FROM warehouse_usage WHERE start_time BETWEEN {_T} - INTERVAL 30 DAY AND {_T} GROUP BY 1, 2
 """
+
+#: Every interval compared with every query of its warehouse.
+CREDITS_BY_USER = """
+WITH i AS (
+  SELECT warehouse_name, epoch_us(start_time) AS a, sum(credits_used_compute + credits_used_cloud_services) AS credits
+  FROM warehouse_usage GROUP BY ALL),
+q AS (SELECT warehouse_name, user_name, epoch_us(start_time) AS a, epoch_us(start_time) + total_elapsed_time * 1000 AS b FROM query_log),
+met AS (
+  SELECT i.warehouse_name, i.a, i.credits, q.user_name, least(i.a + 300000000, q.b) - greatest(i.a, q.a) AS spent
+  FROM i JOIN q ON i.warehouse_name = q.warehouse_name AND q.a < i.a + 300000000 AND q.b > i.a AND q.b > q.a),
+shares AS (
+  SELECT warehouse_name, user_name, CAST(credits AS DOUBLE) * spent / sum(spent) OVER (PARTITION BY warehouse_name, a) AS credits FROM met
+  UNION ALL
+  SELECT warehouse_name, NULL, credits FROM i WHERE (warehouse_name, a) NOT IN (SELECT (warehouse_name, a) FROM met))
+SELECT warehouse_name, user_name, CAST(sum(credits) AS DOUBLE) AS credits FROM shares GROUP BY 1, 2
+"""
