@@ -158,3 +158,10 @@ def test_approximate_p95_rank_within_one_percent(spark, sf_dir):
         high = sum(v <= r.p95_ms for v in values)
         distance = 0 if low <= exact_rank <= high else min(abs(low - exact_rank), abs(high - exact_rank))
         assert high >= low and distance <= 0.01 * n
+
+
+def test_numbered_lines_read_each_file_once(spark, tmp_path):
+    (tmp_path / "lines.txt").write_text("a\nb\nc\n")
+    lines = read_text_lines(spark, str(tmp_path))
+    assert len({i for i in lines.select("value", "line_number")._jdf.queryExecution().optimizedPlan().toString().split("\n") if " text" in i}) == 1
+    assert sorted((r.value, r.line_number) for r in lines.collect()) == [("a", 1), ("b", 2), ("c", 3)]
