@@ -165,3 +165,14 @@ def test_numbered_lines_read_each_file_once(spark, tmp_path):
     lines = read_text_lines(spark, str(tmp_path))
     assert len({i for i in lines.select("value", "line_number")._jdf.queryExecution().optimizedPlan().toString().split("\n") if " text" in i}) == 1
     assert sorted((r.value, r.line_number) for r in lines.collect()) == [("a", 1), ("b", 2), ("c", 3)]
+
+
+def test_small_files_share_a_batch_bounded_by_bytes(spark, tmp_path):
+    landing, raw, bad, ckpt = (str(tmp_path / d) for d in ("landing", "raw", "bad", "ckpt"))
+    os.makedirs(landing)
+    for i in range(60):
+        with open(f"{landing}/{i}.json", "w") as f:
+            f.write(f'{{"a":{i}}}\n')
+    stream_land_json(spark, landing, "value string", raw, bad, ckpt, max_bytes_per_trigger=1 << 20).awaitTermination()
+    assert len([d for d in os.listdir(raw) if d.startswith("epoch=")]) == 1
+    assert spark.read.parquet(raw).count() == 60
