@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 #: Each column is cut into two to this power slices.
 DIGITS = 6
 
+#: Rows that one task sorts, by their size in memory; repeated texts take a tenth of that in a file, or less.
+SORTED_BYTES = 512 << 20
+
 
 def slice_starts(df: DataFrame, column: str) -> list:
     """The least value of each slice but the first; slices hold about equally many distinct values."""
@@ -54,13 +57,20 @@ def stored_bytes(stored: DataFrame) -> int:
     return files.agg(F.sum("file_size")).first()[0] or 0
 
 
-def write_along_curve(stored: DataFrame, path: str, columns: Sequence[str], file_bytes: int = 256 << 20) -> None:
+def row_bytes(df: DataFrame) -> int:
+    """About the size of all rows in memory: some bytes for each value, and the texts."""
+    texts = [F.coalesce(F.octet_length(c), F.lit(0)) for c, kind in df.dtypes if kind in ("string", "binary")]
+    return df.agg(F.sum(sum(texts, F.lit(16 * len(df.columns)).cast("bigint")))).first()[0] or 0
+
+
+def write_along_curve(stored: DataFrame, path: str, columns: Sequence[str], file_bytes: int = 256 << 20, sorted_bytes: int = SORTED_BYTES) -> None:
     """Write a table that was read from files to the new folder ``path``, in files of about ``file_bytes``.
 
+    Files are smaller where their rows would take more than ``sorted_bytes`` in memory, as one task sorts each.
     A cell with very many rows is spread over several files, sorted by the columns.
     """
     slices = {f"_slice_{i}": slice_number(c, slice_starts(stored, c)) for i, c in enumerate(columns)}
     placed = stored.withColumns(slices).withColumn("_position", curve_position(list(slices))).drop(*slices)
-    files = max(1, math.ceil(stored_bytes(stored) / file_bytes))
+    files = max(1, math.ceil(stored_bytes(stored) / file_bytes), math.ceil(row_bytes(stored) / sorted_bytes))
     rows = placed.repartitionByRange(files, "_position", *columns).sortWithinPartitions("_position", *columns)
     rows.drop("_position").write.mode("errorifexists").parquet(path)

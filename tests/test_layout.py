@@ -34,3 +34,11 @@ def test_empty_and_single_valued_tables(spark, tmp_path):
         spark.createDataFrame(rows, "a int, b string").write.parquet(f"{tmp_path}/{name}")
         write_along_curve(spark.read.parquet(f"{tmp_path}/{name}"), f"{tmp_path}/{name}_sorted", ["a", "b"])
         assert [tuple(r) for r in spark.read.schema("a int, b string").parquet(f"{tmp_path}/{name}_sorted").collect()] == rows
+
+
+def test_rows_that_compress_well_are_sorted_in_parts(spark, tmp_path):
+    rows = spark.range(40_000).select((F.col("id") % 500).alias("a"), F.lit("x" * 100).alias("b"))
+    rows.write.parquet(f"{tmp_path}/plain")
+    write_along_curve(spark.read.parquet(f"{tmp_path}/plain"), f"{tmp_path}/sorted", ["a"], sorted_bytes=1 << 20)
+    table = spark.read.parquet(f"{tmp_path}/sorted")
+    assert 4 <= len(table.inputFiles()) <= 8 and table.exceptAll(rows).isEmpty() and table.count() == 40_000
