@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from riverbed.plans import customers, lineage, order_cdc, recovery, star
 from riverbed.plans.orders import order_documents
-from riverbed.sources.landing import ingest_csv_by_name, land_json_lines, read_text_lines
+from riverbed.sources.landing import file_inventory, ingest_csv_by_name, land_json_lines, read_text_lines
 from riverbed.sources.tables import read_table
 from riverbed.streaming.jobs import current_low_stock, stream_land_json, stream_low_stock
 
@@ -176,3 +176,16 @@ def test_small_files_share_a_batch_bounded_by_bytes(spark, tmp_path):
     stream_land_json(spark, landing, "value string", raw, bad, ckpt, max_bytes_per_trigger=1 << 20).awaitTermination()
     assert len([d for d in os.listdir(raw) if d.startswith("epoch=")]) == 1
     assert spark.read.parquet(raw).count() == 60
+
+
+def test_a_task_reads_many_small_files(spark, tmp_path):
+    for i in range(40):
+        (tmp_path / f"{i}.txt").write_text("a\n")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64")  # as if the files were too many for a few tasks
+    try:
+        files = file_inventory(spark, str(tmp_path))
+        assert files.count() == 40
+        assert files.rdd.getNumPartitions() <= 4 * spark.sparkContext.defaultParallelism
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
