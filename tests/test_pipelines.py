@@ -5,6 +5,7 @@ Made-up rows and files here are built by the tests themselves.
 
 from __future__ import annotations
 
+import gzip
 import json
 import os
 import tempfile
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from riverbed.plans import customers, lineage, order_cdc, recovery, star
 from riverbed.plans.orders import order_documents
+from riverbed.sources import landing
 from riverbed.sources.landing import file_inventory, ingest_csv_by_name, land_json_lines, read_text_lines
 from riverbed.sources.tables import read_table
 from riverbed.streaming.jobs import current_low_stock, stream_land_json, stream_low_stock
@@ -178,14 +180,30 @@ def test_small_files_share_a_batch_bounded_by_bytes(spark, tmp_path):
     assert spark.read.parquet(raw).count() == 60
 
 
+def test_small_files_give_the_same_lines(spark, tmp_path, monkeypatch):
+    made_up = {"a.txt": b"one\ntwo\r\n\nfour\rfive", "b.txt": b"\xef\xbb\xbfmarked\n\n", "c +%.txt": b"\xff not UTF-8 \xc3\xbc\n", "d.txt": b"", "e.txt": b"\n",
+               "f.txt.gz": gzip.compress(b"packed\nlines\n"), "g.txt": b"a long line\n" * 40}  # made-up texts, one of them damaged
+    for i, (name, text) in enumerate(made_up.items()):
+        (tmp_path / f"shop=0{i % 2}").mkdir(exist_ok=True)
+        (tmp_path / f"shop=0{i % 2}" / name).write_bytes(text)
+    monkeypatch.setattr(landing, "WHOLE_FILE_BYTES", 100)
+
+    def rows(**how):
+        lines = read_text_lines(spark, str(tmp_path), "value string, shop string", **how)
+        return sorted(lines.select(F.hex("value"), "shop", "source_path", "line_number").collect())
+
+    assert len(rows()) == 5 + 2 + 1 + 1 + 2 + 40
+    assert rows(small_files=True) == rows()
+
+
 def test_a_task_reads_many_small_files(spark, tmp_path):
     for i in range(40):
         (tmp_path / f"{i}.txt").write_text("a\n")
     old = spark.conf.get("spark.sql.files.maxPartitionBytes")
     spark.conf.set("spark.sql.files.maxPartitionBytes", "64")  # as if the files were too many for a few tasks
     try:
-        files = file_inventory(spark, str(tmp_path))
-        assert files.count() == 40
-        assert files.rdd.getNumPartitions() <= 4 * spark.sparkContext.defaultParallelism
+        for files in (file_inventory(spark, str(tmp_path)), read_text_lines(spark, str(tmp_path), small_files=True)):
+            assert files.count() == 40
+            assert files.rdd.getNumPartitions() <= 4 * spark.sparkContext.defaultParallelism
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
